@@ -57,7 +57,7 @@ def parse_mixed_date(col: str | Column) -> Column:
     def build(y: Column, m: Column, d: Column) -> Column:
         yi, mi, di = (x.try_cast("int") for x in (y, m, d))
         text = F.format_string("%04d-%02d-%02d", yi, mi, di)
-        return F.when((yi >= 1) & (yi <= 9999), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+        return F.when((yi >= 1) & (yi <= 9999), F.try_to_date(text, "yyyy-MM-dd"))
 
     return (F.when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), build(*parts_ymd))
             .when(t.rlike(r"^\d{1,2}\.\d{1,2}\.\d{4}$"), build(*parts_dmy))

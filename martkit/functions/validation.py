@@ -39,7 +39,7 @@ def is_ascii_digits(col: str | Column) -> Column:
 def is_int_in_range(col: str | Column, low: int, high: int) -> Column:
     """ASCII digits whose value lies in ``[low, high]``; never null, never raises."""
     c = _c(col)
-    value = F.when(is_ascii_digits(c) & (F.length(c) <= 18), c.try_cast("bigint"))
+    value = F.when(is_ascii_digits(c), c.try_cast("decimal(38,0)"))
     return F.coalesce(is_ascii_digits(c) & value.between(low, high), F.lit(False))
 
 
@@ -55,7 +55,7 @@ def is_calendar_date(col: str | Column) -> Column:
     shape = ((F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
              & (F.translate(F.concat(F.substring(c, 1, 4), F.substring(c, 6, 2),
                                      F.substring(c, 9, 2)), DIGITS, "") == ""))
-    parsed = F.try_to_date(c, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(c, "yyyy-MM-dd")
     real = parsed.isNotNull() & (F.year(parsed) >= 1) & (F.date_format(parsed, "yyyy-MM-dd") == c)
     return F.coalesce(c.isNotNull() & shape & F.when(shape, real), F.lit(False))
 
