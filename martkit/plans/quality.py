@@ -107,9 +107,10 @@ def registration_date_normalize_job(spark: SparkSession, tables_dir: str) -> Dat
 
 def payload_fields(events: DataFrame) -> DataFrame:
     """Typed payload fields with type defaults; non-object payloads give all defaults."""
-    v = json.parse("payload")
+    parsed = events.select("event_id", "event_type", json.parse("payload").alias("_v"))
+    v = F.col("_v")
     obj = F.when(json.is_object(v), v)
-    return events.select(
+    return parsed.select(
         "event_id", "event_type",
         json.extract_int(obj, "$.lesson_id").alias("lesson_id"),
         json.extract_float(obj, "$.score").alias("score"),
@@ -123,7 +124,9 @@ def activity_payload_fields_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def quiz_answer_summary(events: DataFrame) -> DataFrame:
     """Array summaries of the integer answer arrays of submitted quizzes, one per event."""
-    v = json.parse("payload")
+    events = (events.where(F.col("event_type") == "quiz_submit")
+              .select("event_id", "event_type", json.parse("payload").alias("_v")))
+    v = F.col("_v")
     t = json.json_type(v, "$.answers")
     arr = F.try_variant_get(v, "$.answers", "array<variant>")
     all_int = F.forall(arr, lambda x: F.coalesce(json.is_integer_type(F.schema_of_variant(x)),
