@@ -24,19 +24,19 @@ def first_delivery(
 ) -> DataFrame:
     """One row per ``key`` with the batch and load time of its first delivery.
 
-    Re-deliveries repeat the ``same`` columns, so they are part of the grouping key; the
-    load columns are reduced with ``min`` / ``min_by`` which keeps the aggregation buffer
-    fixed-width (a hash aggregate with map-side combine).
+    Re-deliveries repeat the ``same`` columns; each is taken from the earliest delivery that
+    has a value for it, so a value missing from one copy does not split a view in two.  The
+    selection is one aggregation by ``key`` with a partial (map-side) step.
     """
     present = [c for c in same if c in df.columns]
-    return (
-        df.groupBy(key, *present)
-        .agg(
-            F.min_by(load_batch, F.struct(F.col(load_time), F.col(load_batch))).alias(load_batch),
-            F.min(load_time).alias(load_time),
-        )
-        .select(key, *present, load_batch, load_time)
-    )
+    when = [F.col(load_time), F.col(load_batch)]
+    first = F.min(F.struct(*when)).alias("_first")
+    values = [F.min(F.struct(F.col(c).isNull().alias("_missing"), *when, F.col(c).alias("v")))
+              .alias(f"_{c}") for c in present]
+    return (df.groupBy(key).agg(first, *values)
+            .select(key, *[F.col(f"_{c}.v").alias(c) for c in present],
+                    F.col(f"_first.{load_batch}").alias(load_batch),
+                    F.col(f"_first.{load_time}").alias(load_time)))
 
 
 def distinct_views(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -137,7 +137,7 @@ def quiz_answer_summary(events: DataFrame) -> DataFrame:
                                                                        F.lit(False)) & all_int,
                                        answers).alias("a"))
             .where(F.col("a").isNotNull())
-            .dropDuplicates(["event_id"]))
+            .distinct())
     a = F.col("a")
     return subs.select(
         "event_id", F.size(a).alias("n_answers"),

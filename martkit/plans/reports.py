@@ -102,16 +102,13 @@ FROM j JOIN s USING (cohort_month) WHERE j.months_since >= 0
 GROUP BY j.cohort_month, j.months_since, s.cohort_size
 """
 
-LEARNER_360_SQL = """
+LEARNER_360_SQL = r"""
 WITH o AS (SELECT order_id, user_id, amount,
-             row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST,
+             row_number() OVER (PARTITION BY order_id, user_id ORDER BY updated_at DESC NULLS LAST,
                  status DESC NULLS LAST, amount DESC NULLS LAST) AS rn,
-             lower(trim(status, ' ' || chr(9) || chr(10) || chr(13))) AS st
+             lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) AS st
            FROM shop_orders),
-paid AS (SELECT o.user_id, sum(s.amount) AS amt FROM
-           (SELECT order_id, user_id FROM o WHERE rn = 1 AND st = 'paid') o
-           JOIN shop_orders s ON s.order_id = o.order_id AND s.user_id = o.user_id
-         GROUP BY o.user_id)
+paid AS (SELECT user_id, sum(amount) AS amt FROM o WHERE rn = 1 AND st = 'paid' GROUP BY user_id)
 SELECT l.user_id, l.name,
   (SELECT count(DISTINCT course_id) FROM enrollments e WHERE e.user_id = l.user_id)::BIGINT AS courses,
   (SELECT count(DISTINCT view_id) FROM lesson_views v WHERE v.user_id = l.user_id)::BIGINT AS views,
@@ -371,10 +368,9 @@ def learner_360(learners: DataFrame, enrollments: DataFrame, views: DataFrame,
                     F.max("viewed_at").alias("last_view_at")))
     n_orders = orders.groupBy("user_id").agg(F.count_distinct("order_id").alias("orders"))
     latest = (orders.groupBy("order_id", "user_id")
-              .agg(F.max(F.struct("updated_at", "status", "amount")).alias("l"),
-                   F.sum("amount").alias("amount_total"))
+              .agg(F.max(F.struct("updated_at", "status", "amount")).alias("l"))
               .where(normalized_status("l.status") == "paid")
-              .groupBy("user_id").agg(F.sum("amount_total").alias("paid_amount")))
+              .groupBy("user_id").agg(F.sum("l.amount").alias("paid_amount")))
     n_events = events.groupBy("user_id").agg(F.count_distinct("event_id").alias("events"))
     out = (learners.select("user_id", "name")
            .join(courses, "user_id", "left").join(watched, "user_id", "left")

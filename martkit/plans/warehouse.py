@@ -66,7 +66,9 @@ FROM r WHERE rn = 1
 SCD1_LEARNERS_SQL = r"""
 WITH ch AS (SELECT DISTINCT change_seq, op, user_id, name, email, age, registration_date
             FROM learner_changes WHERE op IN ('insert', 'update')),
-last AS (SELECT * FROM ch QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY change_seq DESC) = 1)
+last AS (SELECT * FROM ch QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY change_seq DESC,
+    op DESC, name DESC NULLS LAST, email DESC NULLS LAST, age DESC NULLS LAST,
+    registration_date DESC NULLS LAST) = 1)
 SELECT coalesce(last.user_id, l.user_id) AS user_id,
   CASE WHEN last.user_id IS NULL THEN l.name ELSE last.name END AS name,
   CASE WHEN last.user_id IS NULL THEN l.email ELSE last.email END AS email,
@@ -80,7 +82,9 @@ FROM learners l FULL OUTER JOIN last ON last.user_id = l.user_id
 CDC_APPLY_LEARNERS_SQL = r"""
 WITH ch AS (SELECT DISTINCT change_seq, op, user_id, name, email, age, registration_date
             FROM learner_changes),
-last AS (SELECT * FROM ch QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY change_seq DESC) = 1)
+last AS (SELECT * FROM ch QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY change_seq DESC,
+    op DESC, name DESC NULLS LAST, email DESC NULLS LAST, age DESC NULLS LAST,
+    registration_date DESC NULLS LAST) = 1)
 SELECT coalesce(last.user_id, l.user_id) AS user_id,
   CASE WHEN last.user_id IS NULL THEN l.name ELSE last.name END AS name,
   CASE WHEN last.user_id IS NULL THEN l.email ELSE last.email END AS email,
@@ -95,10 +99,16 @@ WHERE last.op IS DISTINCT FROM 'delete'
 FULL_RELOAD_COURSES_SQL = "SELECT course_id, title, category, created_at FROM courses"
 
 FACT_VIEWS_APPEND_SQL = r"""
-SELECT view_id, user_id, lesson_id, course_id, viewed_at, view_date, watch_seconds, device,
-       arg_min(batch_id, load_dttm) AS batch_id, min(load_dttm) AS load_dttm
-FROM lesson_views
-GROUP BY view_id, user_id, lesson_id, course_id, viewed_at, view_date, watch_seconds, device
+SELECT view_id,
+  arg_min(user_id, (load_dttm, batch_id)) AS user_id,
+  arg_min(lesson_id, (load_dttm, batch_id)) AS lesson_id,
+  arg_min(course_id, (load_dttm, batch_id)) AS course_id,
+  arg_min(viewed_at, (load_dttm, batch_id)) AS viewed_at,
+  arg_min(view_date, (load_dttm, batch_id)) AS view_date,
+  arg_min(watch_seconds, (load_dttm, batch_id)) AS watch_seconds,
+  arg_min(device, (load_dttm, batch_id)) AS device,
+  arg_min(batch_id, (load_dttm, batch_id)) AS batch_id, min(load_dttm) AS load_dttm
+FROM lesson_views GROUP BY view_id
 """
 
 VIEWS_TABLE_LAYOUT_SQL = "SELECT * FROM lesson_views"
@@ -251,9 +261,12 @@ def users_warehouse_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 TRACKED = ["name", "email", "age", "registration_date"]
 
 
+CHANGE_COLUMNS = ["change_seq", "op", "user_id", *TRACKED, "changed_at"]
+
+
 def distinct_changes(changes: DataFrame) -> DataFrame:
-    """One row per ``change_seq`` (re-deliveries differ only in arrival time)."""
-    return changes.dropDuplicates(["change_seq"])
+    """One row per change: re-deliveries repeat every column but the arrival time."""
+    return changes.select(*CHANGE_COLUMNS).distinct()
 
 
 def last_change(changes: DataFrame, ops: Sequence[str]) -> DataFrame:
@@ -314,7 +327,7 @@ def scd2(dim: DataFrame, changes: DataFrame, start: dt.datetime) -> DataFrame:
                          F.lit(start).cast("timestamp_ntz").alias("changed_at"))
     events = initial.unionByName(distinct_changes(changes)
                                  .select("user_id", "change_seq", "op", *TRACKED, "changed_at"))
-    w = Window.partitionBy("user_id").orderBy("change_seq")
+    w = Window.partitionBy("user_id").orderBy("change_seq", "changed_at", "op", *TRACKED)
     prev_op = F.lag("op").over(w)
     same = F.lit(True)
     for t in TRACKED:
@@ -323,7 +336,7 @@ def scd2(dim: DataFrame, changes: DataFrame, start: dt.datetime) -> DataFrame:
     opens = ~is_delete & (prev_op.isNull() | (prev_op == "delete") | ~same)
     marked = events.withColumn("_opens", opens).withColumn("_delete", is_delete)
     bounds = marked.where(F.col("_opens") | F.col("_delete"))
-    wb = Window.partitionBy("user_id").orderBy("change_seq")
+    wb = Window.partitionBy("user_id").orderBy("change_seq", "changed_at", "op", *TRACKED)
     return (bounds.withColumn("valid_to", F.lead("changed_at").over(wb))
             .where(F.col("_opens"))
             .select("user_id", *TRACKED, F.col("changed_at").alias("valid_from"), "valid_to",
