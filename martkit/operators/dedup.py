@@ -22,19 +22,17 @@ def first_delivery(
     load_time: str = "load_dttm",
     load_batch: str = "batch_id",
 ) -> DataFrame:
-    """One row per ``key`` with the batch and load time of its first delivery.
+    """One row per ``key``: its first delivery (smallest load time, then batch), values and
+    nulls as delivered then; later re-deliveries are dropped.
 
-    Re-deliveries repeat the ``same`` columns; each is taken from the earliest delivery that
-    has a value for it, so a value missing from one copy does not split a view in two.  The
-    selection is one aggregation by ``key`` with a partial (map-side) step.
+    The row is picked by one aggregation by ``key`` (``min`` of a struct led by the load
+    time), which has a partial step on every mapper, so a much re-delivered key is folded
+    before the shuffle.
     """
     present = [c for c in same if c in df.columns]
-    when = [F.col(load_time), F.col(load_batch)]
-    first = F.min(F.struct(*when)).alias("_first")
-    values = [F.min(F.struct(F.col(c).isNull().alias("_missing"), *when, F.col(c).alias("v")))
-              .alias(f"_{c}") for c in present]
-    return (df.groupBy(key).agg(first, *values)
-            .select(key, *[F.col(f"_{c}.v").alias(c) for c in present],
+    first = F.min(F.struct(F.col(load_time), F.col(load_batch), *[F.col(c) for c in present]))
+    return (df.groupBy(key).agg(first.alias("_first"))
+            .select(key, *[F.col(f"_first.{c}").alias(c) for c in present],
                     F.col(f"_first.{load_batch}").alias(load_batch),
                     F.col(f"_first.{load_time}").alias(load_time)))
 

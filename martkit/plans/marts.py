@@ -34,11 +34,13 @@ FROM lesson_views GROUP BY lesson_id ORDER BY lesson_id
 """
 
 LESSON_POPULARITY_SQL = """
-WITH s AS (
+WITH f AS (SELECT * FROM lesson_views
+           QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY load_dttm, batch_id) = 1),
+s AS (
   SELECT lesson_id, min(course_id) AS course_id, count(DISTINCT view_id)::BIGINT AS total_views,
          count(DISTINCT user_id)::BIGINT AS unique_users,
          min(viewed_at) AS first_view, max(viewed_at) AS last_view
-  FROM lesson_views GROUP BY lesson_id)
+  FROM f GROUP BY lesson_id)
 SELECT s.lesson_id, l.title AS lesson_title, s.course_id, c.title AS course_title,
        s.total_views, s.unique_users, s.first_view, s.last_view
 FROM s LEFT JOIN lessons l ON l.lesson_id = s.lesson_id
@@ -72,7 +74,8 @@ ORDER BY p.course_id, p.user_id
 """
 
 WATCH_TIME_AVG_SQL = """
-WITH v AS (SELECT DISTINCT view_id, lesson_id, watch_seconds FROM lesson_views)
+WITH v AS (SELECT view_id, lesson_id, watch_seconds FROM lesson_views
+           QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY load_dttm, batch_id) = 1)
 SELECT lesson_id, count(watch_seconds)::BIGINT AS watch_views,
        sum(watch_seconds)::BIGINT AS total_watch_seconds,
        CASE WHEN count(watch_seconds) = 0 THEN NULL

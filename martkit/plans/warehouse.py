@@ -99,16 +99,10 @@ WHERE last.op IS DISTINCT FROM 'delete'
 FULL_RELOAD_COURSES_SQL = "SELECT course_id, title, category, created_at FROM courses"
 
 FACT_VIEWS_APPEND_SQL = r"""
-SELECT view_id,
-  arg_min(user_id, (load_dttm, batch_id)) AS user_id,
-  arg_min(lesson_id, (load_dttm, batch_id)) AS lesson_id,
-  arg_min(course_id, (load_dttm, batch_id)) AS course_id,
-  arg_min(viewed_at, (load_dttm, batch_id)) AS viewed_at,
-  arg_min(view_date, (load_dttm, batch_id)) AS view_date,
-  arg_min(watch_seconds, (load_dttm, batch_id)) AS watch_seconds,
-  arg_min(device, (load_dttm, batch_id)) AS device,
-  arg_min(batch_id, (load_dttm, batch_id)) AS batch_id, min(load_dttm) AS load_dttm
-FROM lesson_views GROUP BY view_id
+SELECT view_id, user_id, lesson_id, course_id, viewed_at, view_date, watch_seconds, device,
+       batch_id, load_dttm
+FROM lesson_views
+QUALIFY row_number() OVER (PARTITION BY view_id ORDER BY load_dttm, batch_id) = 1
 """
 
 VIEWS_TABLE_LAYOUT_SQL = "SELECT * FROM lesson_views"
