@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 VIEW_COLUMNS = ["user_id", "lesson_id", "course_id", "viewed_at", "view_date", "watch_seconds", "device"]
 
 
+# View columns a mart needs; all fixed-width, so picking them stays a hash aggregation.
+MART_VIEW_COLUMNS = ["user_id", "lesson_id", "course_id", "viewed_at", "view_date", "watch_seconds"]
+
+
 def first_delivery(
     df: DataFrame,
     key: str = "view_id",
@@ -22,19 +26,19 @@ def first_delivery(
     load_time: str = "load_dttm",
     load_batch: str = "batch_id",
 ) -> DataFrame:
-    """One row per ``key``: its first delivery (smallest load time, then batch), values and
-    nulls as delivered then; later re-deliveries are dropped.
+    """One row per ``key``: its first delivery (smallest load time), values and nulls as
+    delivered then; later re-deliveries are dropped.
 
-    The row is picked by one aggregation by ``key`` (``min`` of a struct led by the load
-    time), which has a partial step on every mapper, so a much re-delivered key is folded
-    before the shuffle.
+    Copies equal in ``key`` and load time are identical, so each column is taken with
+    ``min_by(column, load time)``: one aggregation by ``key`` with a partial (map-side) step,
+    which folds a much re-delivered key before the shuffle.  With fixed-width columns only
+    (:data:`MART_VIEW_COLUMNS`) the aggregation buffer is fixed-width and Spark runs it as a
+    hash aggregate; a text column such as ``device`` makes it sort-based.
     """
     present = [c for c in same if c in df.columns]
-    first = F.min(F.struct(F.col(load_time), F.col(load_batch), *[F.col(c) for c in present]))
-    return (df.groupBy(key).agg(first.alias("_first"))
-            .select(key, *[F.col(f"_first.{c}").alias(c) for c in present],
-                    F.col(f"_first.{load_batch}").alias(load_batch),
-                    F.col(f"_first.{load_time}").alias(load_time)))
+    picks = [F.min_by(c, load_time).alias(c) for c in [*present, load_batch]]
+    return (df.groupBy(key).agg(*picks, F.min(load_time).alias(load_time))
+            .select(key, *present, load_batch, load_time))
 
 
 def distinct_views(df: DataFrame, columns: Sequence[str]) -> DataFrame:

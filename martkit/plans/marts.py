@@ -1,8 +1,9 @@
 """Lesson-view marts in three styles: summable partials, mergeable states and snapshots.
 
-Every incremental mart is written as state rows per load batch (``batch_id``), stored in one
-partition per write (``load_id``), and read back by merging them, so a load can be replayed (its
-partition is overwritten) and loads can arrive in any order.  A view counts once: re-delivered ``view_id`` rows are folded into the
+Every incremental mart is written as the partial or state rows of each load, one partition per
+load (``load_id``), and read back by merging them, so a load can be replayed (its partition is
+overwritten) and loads can arrive in any order.  The daily-views partials also keep the hourly
+``batch_id`` that first delivered the views, which compaction uses.  A view counts once: re-delivered ``view_id`` rows are folded into the
 load that first delivered them (:func:`martkit.operators.dedup.first_delivery`).
 
 Each ``*_job(spark, tables_dir)`` function reads the platform tables from ``tables_dir``,
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import states
-from martkit.operators.dedup import first_delivery
+from martkit.operators.dedup import MART_VIEW_COLUMNS, first_delivery
 from martkit.session import table, workspace
 
 # ---------------------------------------------------------------------------------------------
@@ -90,9 +91,9 @@ FROM v GROUP BY lesson_id ORDER BY lesson_id
 def write_loads(df: DataFrame, path: str, load_id: str) -> None:
     """Write the state rows of one load into the mart's partition ``load_id=<load_id>``.
 
-    Rows keep their fine-grained ``batch_id``; files are partitioned only by the write, so a
-    whole-history backfill is one partition rather than one per hourly batch.  Replaying a load
-    overwrites its own partition (dynamic partition overwrite) instead of adding to it.
+    Files are partitioned only by the write, so a whole-history backfill is one partition rather
+    than one per hourly batch.  Replaying a load overwrites its own partition (dynamic partition
+    overwrite) instead of adding to it.
     """
     (df.withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path))
@@ -117,7 +118,7 @@ def read_daily_views(partials: DataFrame) -> DataFrame:
 def daily_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the daily-views partials mart from the fact and return its read."""
     path = workspace(spark, "mart_daily_views")
-    views = first_delivery(table(spark, tables_dir, "lesson_views"))
+    views = first_delivery(table(spark, tables_dir, "lesson_views"), same=MART_VIEW_COLUMNS)
     write_loads(daily_view_partials(views), path, "backfill")
     return read_daily_views(spark.read.parquet(path))
 
@@ -126,13 +127,14 @@ def daily_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # State mart: per-lesson totals, exact distinct viewers, first and last view.
 
 def lesson_stat_states(first_views: DataFrame, keys: tuple[str, ...] = ("lesson_id",)) -> DataFrame:
-    """Per (load, keys, user bucket): view count, min/max ``viewed_at`` and a user bitmap.
+    """State rows of one load: per (keys, user bucket) the view count, min/max ``viewed_at``
+    and a bitmap of the users.
 
     Counts and extremes merge correctly at this finer grain, and the bucket spreads a hot
-    lesson over many rows.
+    lesson over many rows.  The load itself is the partition the rows are written to.
     """
     return (first_views.withColumn("user_bucket", states.bucket_of("user_id"))
-            .groupBy("batch_id", *keys, "user_bucket")
+            .groupBy(*keys, "user_bucket")
             .agg(F.count(F.lit(1)).alias("views"),
                  F.min("viewed_at").alias("first_view_at"),
                  F.max("viewed_at").alias("last_view_at"),
@@ -160,7 +162,7 @@ def read_lesson_stats(state_rows: DataFrame) -> DataFrame:
 def lesson_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the lesson-stats state mart from the fact and return its merged read."""
     path = workspace(spark, "mart_lesson_stats")
-    views = first_delivery(table(spark, tables_dir, "lesson_views"))
+    views = first_delivery(table(spark, tables_dir, "lesson_views"), same=MART_VIEW_COLUMNS)
     write_loads(lesson_stat_states(views), path, "backfill")
     return read_lesson_stats(spark.read.parquet(path))
 
@@ -175,8 +177,9 @@ def popularity_states(first_views: DataFrame, lessons: DataFrame, courses: DataF
     (load, lesson, bucket) instead of one per view.
     """
     st = (first_views.withColumn("user_bucket", states.bucket_of("user_id"))
-          .groupBy("batch_id", "lesson_id", "user_bucket")
+          .groupBy("lesson_id", "user_bucket")
           .agg(F.count(F.lit(1)).alias("views"),
+               F.max("batch_id").alias("last_batch"),
                F.min("course_id").alias("course_id"),
                F.min("viewed_at").alias("first_view"),
                F.max("viewed_at").alias("last_view"),
@@ -187,14 +190,14 @@ def popularity_states(first_views: DataFrame, lessons: DataFrame, courses: DataF
             .join(course_titles, "course_id", "left")
             .withColumn("course", F.when(F.col("course_id").isNotNull(),
                                          F.struct("course_id", "course_title")))
-            .select("batch_id", "lesson_id", "user_bucket", "lesson_title", "course", "views",
+            .select("lesson_id", "user_bucket", "last_batch", "lesson_title", "course", "views",
                     "first_view", "last_view", "users"))
 
 
 def read_popularity(state_rows: DataFrame) -> DataFrame:
     """Merge popularity states per lesson; the reported course is the smallest recorded one."""
     per_bucket = (state_rows.groupBy("lesson_id", "user_bucket")
-                  .agg(F.max_by("lesson_title", "batch_id").alias("lesson_title"),
+                  .agg(F.max_by("lesson_title", "last_batch").alias("lesson_title"),
                        F.min("course").alias("course"),
                        F.sum("views").alias("views"),
                        F.min("first_view").alias("first_view"),
@@ -216,7 +219,7 @@ def read_popularity(state_rows: DataFrame) -> DataFrame:
 def lesson_popularity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the popularity state mart (titles looked up per load) and return its read."""
     path = workspace(spark, "mart_lesson_popularity")
-    views = first_delivery(table(spark, tables_dir, "lesson_views"))
+    views = first_delivery(table(spark, tables_dir, "lesson_views"), same=MART_VIEW_COLUMNS)
     write_loads(popularity_states(views, table(spark, tables_dir, "lessons"),
                                   table(spark, tables_dir, "courses")), path, "backfill")
     return read_popularity(spark.read.parquet(path))
@@ -226,7 +229,8 @@ def lesson_popularity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Average watch time from (sum, count) states.
 
 def watch_time_states(first_views: DataFrame) -> DataFrame:
-    return (first_views.groupBy("batch_id", "lesson_id")
+    """State rows of one load: (sum, count) of non-null watch seconds per lesson."""
+    return (first_views.groupBy("lesson_id")
             .agg(F.sum("watch_seconds").alias("watch_sum"),
                  F.count("watch_seconds").alias("watch_count")))
 
@@ -244,7 +248,7 @@ def read_watch_time(state_rows: DataFrame) -> DataFrame:
 
 def watch_time_avg_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = workspace(spark, "mart_watch_time_avg")
-    views = first_delivery(table(spark, tables_dir, "lesson_views"))
+    views = first_delivery(table(spark, tables_dir, "lesson_views"), same=MART_VIEW_COLUMNS)
     write_loads(watch_time_states(views), path, "backfill")
     return read_watch_time(spark.read.parquet(path))
 
@@ -252,9 +256,10 @@ def watch_time_avg_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Approximate distinct viewers from per-load HLL sketches.
 
-def viewer_sketches(views: DataFrame, lg_k: int = 12) -> DataFrame:
-    """One HLL sketch of ``user_id`` per (load, lesson).  Re-deliveries do not matter."""
-    return (views.groupBy("batch_id", "lesson_id")
+def viewer_sketches(views: DataFrame, lg_k: int = 14) -> DataFrame:
+    """State rows of one load: an HLL sketch of ``user_id`` per lesson (relative error about
+    0.8%).  Re-deliveries do not matter to distinct users."""
+    return (views.groupBy("lesson_id")
             .agg(states.sketch_state("user_id", lg_k).alias("sketch")))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import validation
-from martkit.operators.dedup import first_delivery, latest_per_key
+from martkit.operators.dedup import MART_VIEW_COLUMNS, first_delivery, latest_per_key
 from martkit.plans.marts import (daily_view_partials, lesson_stat_states, read_lesson_stats,
                                  write_loads)
 from martkit.session import table, workspace
@@ -455,8 +455,8 @@ def refresh_partitions(spark: SparkSession, mart_path: str, views: DataFrame,
 
 def backfill_then_incremental(spark: SparkSession, path: str, views: DataFrame,
                               cutoff: dt.datetime) -> DataFrame:
-    """Lesson-stats mart: one backfill load of rows loaded before ``cutoff``, then the rows
-    from the cutoff on as incremental loads (one per ``batch_id``), each view counted once.
+    """Lesson-stats mart: one backfill load of rows loaded before ``cutoff``, then an
+    incremental load of the rows from the cutoff on, each view counted once.
 
     The views counted by the backfill are kept as a key ledger partitioned by view date; the
     incremental path drops re-deliveries of those views with an anti-join on
@@ -465,12 +465,12 @@ def backfill_then_incremental(spark: SparkSession, path: str, views: DataFrame,
     """
     before = views.where(F.col("load_dttm") < F.lit(cutoff))
     after = views.where(F.col("load_dttm") >= F.lit(cutoff))
-    history = first_delivery(before)
+    history = first_delivery(before, same=MART_VIEW_COLUMNS)
     write_loads(lesson_stat_states(history), f"{path}/states", "backfill")
     (history.select("view_date", "view_id").write.mode("overwrite")
      .partitionBy("view_date").parquet(f"{path}/backfill_views"))
     counted = spark.read.parquet(f"{path}/backfill_views")
-    new = first_delivery(after).join(counted, ["view_date", "view_id"], "left_anti")
+    new = first_delivery(after, same=MART_VIEW_COLUMNS).join(counted, ["view_date", "view_id"], "left_anti")
     write_loads(lesson_stat_states(new), f"{path}/states", "incremental")
     return read_lesson_stats(spark.read.parquet(f"{path}/states"))
 
@@ -525,7 +525,8 @@ def read_compacted(spark: SparkSession, partials_path: str, compact_path: str) -
 def mart_compact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = workspace(spark, "mart_daily_views_compact")
     partials = f"{root}/partials"
-    write_loads(daily_view_partials(first_delivery(table(spark, tables_dir, "lesson_views"))),
+    write_loads(daily_view_partials(first_delivery(table(spark, tables_dir, "lesson_views"),
+                                                     same=MART_VIEW_COLUMNS)),
                 partials, "backfill")
     compact_partials(spark, partials, f"{root}/compacted")
     compact_partials(spark, partials, f"{root}/compacted")
