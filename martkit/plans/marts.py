@@ -282,7 +282,8 @@ def unique_viewers_sketch_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def inactive_users(learners: DataFrame, enrollments: DataFrame, views: DataFrame) -> DataFrame:
     """Learners with no view at all and their number of distinct enrolled courses."""
-    never = learners.join(views.select("user_id"), "user_id", "left_anti")
+    viewers = views.select("user_id").distinct()
+    never = learners.join(viewers, "user_id", "left_anti")
     courses = (enrollments.select("user_id", "course_id").distinct()
                .groupBy("user_id").agg(F.count("course_id").alias("n")))
     return (never.join(courses, "user_id", "left")

@@ -217,8 +217,8 @@ def run_users_flow(spark: SparkSession, root: str, landed: DataFrame,
     batch = landed.where(F.col("batch_id").isin(list(batch_ids))).select(*RAW_COLUMNS)
 
     def by_batch(df: DataFrame, path: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+        (tables.clustered_for(df, ["batch_id"]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
     by_batch(batch, f"{root}/raw/users")
     raw = spark.read.parquet(f"{root}/raw/users").where(F.col("batch_id").isin(list(batch_ids)))
@@ -239,13 +239,12 @@ def run_users_flow(spark: SparkSession, root: str, landed: DataFrame,
 
 def users_warehouse_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the flow over every landed batch in two runs (earlier half, then the rest) and
-    rerun the last run, returning the final core dimension."""
+    return the final core dimension."""
     landed = table(spark, tables_dir, "users_raw")
     ids = sorted(r["batch_id"] for r in landed.select("batch_id").distinct().collect())
     root = workspace(spark, "users_warehouse")
     half = len(ids) // 2
     run_users_flow(spark, root, landed, ids[:half])
-    run_users_flow(spark, root, landed, ids[half:])
     return run_users_flow(spark, root, landed, ids[half:])
 
 
@@ -393,9 +392,9 @@ def append_fact_views(spark: SparkSession, path: str, views: DataFrame) -> None:
         existing = (spark.read.parquet(path).join(dates, "view_date", "left_semi")
                     .select("view_date", "view_id"))
         fresh = fresh.join(existing, ["view_date", "view_id"], "left_anti")
-    (fresh.select("view_id", "user_id", "lesson_id", "course_id", "viewed_at", "watch_seconds",
-                  "device", "batch_id", "load_dttm", "view_date")
-     .write.mode("append").partitionBy("view_date").parquet(path))
+    rows = fresh.select("view_id", "user_id", "lesson_id", "course_id", "viewed_at", "watch_seconds",
+                        "device", "batch_id", "load_dttm", "view_date")
+    tables.clustered_for(rows, ["view_date"]).write.mode("append").partitionBy("view_date").parquet(path)
 
 
 FACT_COLUMNS = ["view_id", "user_id", "lesson_id", "course_id", "viewed_at", "view_date",

@@ -72,3 +72,17 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     fs, root, _ = _fs(spark, path)
     if not fs.exists(root):
         fs.mkdirs(root)
+
+
+def clustered_for(df: DataFrame, partition_cols: list[str], partitions: int | None = None) -> DataFrame:
+    """Range-partition rows on the table's partition columns before a partitioned write.
+
+    Each task then writes a few neighbouring partition folders instead of every task writing
+    every folder, and a hash of the whole row as the last range key lets a very large
+    partition value span several tasks.
+    """
+    from pyspark.sql import functions as F
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c) for c in partition_cols],
+                                 F.xxhash64(*[F.col(c) for c in df.columns]))

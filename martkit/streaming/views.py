@@ -67,8 +67,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, root: str,
     fact_path = f"{root}/core/fact_views"
     views = new_views(spark, fact_path, batch, epoch).persist()
     try:
-        (views.select(*FACT_COLUMNS).withColumn(EPOCH, F.lit(epoch)).repartition("view_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        fact_rows = views.select(*FACT_COLUMNS).withColumn(EPOCH, F.lit(epoch))
+        (tables.clustered_for(fact_rows, ["view_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("view_date", EPOCH).parquet(fact_path))
         for name, writer in writers.items():
             marts.write_loads(writer(spark, views), f"{root}/mart/{name}", f"e{epoch:09d}")
