@@ -20,7 +20,7 @@ from martkit.operators.dedup import MART_VIEW_COLUMNS, first_delivery
 from martkit.session import table, workspace
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each mart's read returns.
+# SQL (DuckDB) stating what each mart's read returns; tests compare the jobs with it.
 
 DAILY_VIEWS_SQL = """
 SELECT lesson_id, view_date, count(DISTINCT view_id)::BIGINT AS total_views

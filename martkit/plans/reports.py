@@ -16,7 +16,7 @@ from martkit.functions.dates import months_between_boundaries, week_start_sunday
 from martkit.session import table
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# SQL (DuckDB) stating what each report returns; tests compare the jobs with it.
 
 LESSON_RANK_IN_COURSE_SQL = """
 WITH v AS (SELECT course_id, lesson_id, count(DISTINCT view_id)::BIGINT AS views

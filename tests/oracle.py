@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB over the same tables."""
+"""Comparing a Spark result with SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -30,8 +30,8 @@ def int_text(s):
     return v if -(2 ** 63) <= v < 2 ** 63 else None
 
 
-def csv_reference(lines):
-    """Expected CSV validation of (file_name, line_no, content) rows, by the contract rules."""
+def csv_expected(lines):
+    """Expected CSV validation of (file_name, line_no, content) rows, by the validation rules."""
     out = []
     by_file = {}
     for f, n, c in lines:
@@ -52,7 +52,7 @@ def csv_reference(lines):
     return sorted(out, key=repr)
 
 
-def test_csv_lines_match_python_reference(spark):
+def test_csv_lines_match_python_rules(spark):
     # Landed lines are made up for the test: reordered header, quotes, short and blank lines.
     lines = [("a.csv", 1, "user_id,name,age"), ("a.csv", 2, '1,"Doe, ""Jr""",30'),
              ("a.csv", 3, ""), ("a.csv", 4, " 12 ,x,+5"), ("a.csv", 5, "12.0,y,3"),
@@ -61,16 +61,16 @@ def test_csv_lines_match_python_reference(spark):
              ("b.csv", 4, "Bo,1_000,6"), ("b.csv", 5, "Cy,١٢,8")]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, content string")
     got = sorted((tuple(r) for r in ingest.validate_csv_lines(df).collect()), key=repr)
-    assert got == csv_reference(lines)
+    assert got == csv_expected(lines)
 
 
-def test_csv_landed_files_match_python_reference(spark):
+def test_csv_landed_files_match_python_rules(spark):
     path = os.path.join(data_dir(), "sf0.001", "feed_lines.parquet")
     lines = duckdb.connect().execute(
         f"SELECT file_name, line_no, content FROM '{path}' WHERE fmt = 'csv'").fetchall()
     df = spark.read.parquet(path).where(F.col("fmt") == "csv")
     got = sorted((tuple(r) for r in jobs.csv_users_ingest(df).collect()), key=repr)
-    assert got == csv_reference(lines)
+    assert got == csv_expected(lines)
 
 
 def json_int(obj, key):
@@ -102,7 +102,7 @@ def strict_loads(text):
     return json.loads(text, object_pairs_hook=no_dupes, parse_constant=no_nan)
 
 
-def jsonl_reference(lines):
+def jsonl_expected(lines):
     out = []
     for f, n, c in lines:
         try:
@@ -124,7 +124,7 @@ def jsonl_reference(lines):
     return sorted(out, key=repr)
 
 
-def test_jsonl_lines_match_python_reference(spark):
+def test_jsonl_lines_match_python_rules(spark):
     # JSON lines are made up for the test, one fault each.
     contents = ['{"user_id": 1, "name": "A", "age": 30}', "", "{bad", '{"user_id": 1} x',
                 '{"user_id": NaN, "name": "A", "age": 1}', '{"user_id": 1, "user_id": 2}',
@@ -137,16 +137,16 @@ def test_jsonl_lines_match_python_reference(spark):
     lines = [("u.jsonl", i + 1, c) for i, c in enumerate(contents)]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, content string")
     got = sorted((tuple(r) for r in ingest.validate_jsonl_lines(df).collect()), key=repr)
-    assert got == jsonl_reference(lines)
+    assert got == jsonl_expected(lines)
 
 
-def test_jsonl_landed_files_match_python_reference(spark):
+def test_jsonl_landed_files_match_python_rules(spark):
     path = os.path.join(data_dir(), "sf0.001", "feed_lines.parquet")
     lines = duckdb.connect().execute(
         f"SELECT file_name, line_no, content FROM '{path}' WHERE fmt = 'jsonl'").fetchall()
     df = spark.read.parquet(path).where(F.col("fmt") == "jsonl")
     got = sorted((tuple(r) for r in jobs.jsonl_users_ingest(df).collect()), key=repr)
-    assert got == jsonl_reference(lines)
+    assert got == jsonl_expected(lines)
 
 
 def test_json_documents(spark):
