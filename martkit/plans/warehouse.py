@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import validation
+from martkit.operators import sequence as seq
 from martkit.operators.dedup import MART_VIEW_COLUMNS, first_delivery, latest_per_key
 from martkit.plans.marts import (daily_view_partials, lesson_stat_states, read_lesson_stats,
                                  write_loads)
@@ -307,31 +308,35 @@ def cdc_apply_learners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(tables.version_path(path, v))
 
 
-def scd2(dim: DataFrame, changes: DataFrame, start: dt.datetime) -> DataFrame:
+def scd2(dim: DataFrame, changes: DataFrame, start: dt.datetime,
+         seq_bucket: int = 4096) -> DataFrame:
     """Type 2 history: validity intervals ``[valid_from, valid_to)`` per user.
 
     After an insert or update the current values are that change's values, so a change opens
     a version exactly when the previous event is absent, a delete, or has other values
     (null equal to null).  A version closes at the next event that opens a version or
-    deletes.  Windows run per user over that user's change events only.
+    deletes.  Previous and next events are found per user within ranges of ``change_seq``
+    and carried across ranges (:func:`martkit.operators.sequence.neighbours`), so a user with
+    a very long change history is not sorted in one task.
     """
     initial = dim.select("user_id", F.lit(-1).cast("bigint").alias("change_seq"),
                          F.lit("insert").alias("op"), *TRACKED,
                          F.lit(start).cast("timestamp_ntz").alias("changed_at"))
-    events = initial.unionByName(distinct_changes(changes)
-                                 .select("user_id", "change_seq", "op", *TRACKED, "changed_at"))
-    w = Window.partitionBy("user_id").orderBy("change_seq", "changed_at", "op", *TRACKED)
-    prev_op = F.lag("op").over(w)
+    events = (initial.unionByName(distinct_changes(changes)
+                                  .select("user_id", "change_seq", "op", *TRACKED, "changed_at"))
+              .withColumn(seq.BUCKET, F.floor(F.col("change_seq") / seq_bucket).cast("bigint")))
+    order = ["change_seq", "changed_at", "op", *TRACKED]
+    prev = seq.neighbours(events, "user_id", order, F.struct("op", *TRACKED), prev="_prev", nxt=None)
     same = F.lit(True)
     for t in TRACKED:
-        same = same & F.lag(t).over(w).eqNullSafe(F.col(t))
+        same = same & F.col(f"_prev.{t}").eqNullSafe(F.col(t))
     is_delete = F.col("op") == "delete"
+    prev_op = F.col("_prev.op")
     opens = ~is_delete & (prev_op.isNull() | (prev_op == "delete") | ~same)
-    marked = events.withColumn("_opens", opens).withColumn("_delete", is_delete)
-    bounds = marked.where(F.col("_opens") | F.col("_delete"))
-    wb = Window.partitionBy("user_id").orderBy("change_seq", "changed_at", "op", *TRACKED)
-    return (bounds.withColumn("valid_to", F.lead("changed_at").over(wb))
-            .where(F.col("_opens"))
+    bounds = (prev.withColumn("_opens", opens).where(F.col("_opens") | is_delete)
+              .drop("_prev"))
+    closed = seq.neighbours(bounds, "user_id", order, F.col("changed_at"), prev=None, nxt="valid_to")
+    return (closed.where(F.col("_opens"))
             .select("user_id", *TRACKED, F.col("changed_at").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current")))
 
