@@ -180,6 +180,48 @@ def validate_user_regex_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_user_regex(table(spark, tables_dir, "users_raw"))
 
 
+USERS_LAYER_COUNTS_SQL = r"""
+WITH f AS (""" + VALIDATE_USER_FLAGS_SQL + r"""),
+r AS (SELECT batch_id,
+        CASE WHEN NOT valid_user THEN 'invalid_user_id'
+             WHEN TRY_CAST(user_id AS HUGEINT) > 2147483647 THEN 'user_id_out_of_range'
+             WHEN NOT valid_age THEN 'invalid_age'
+             WHEN NOT valid_email THEN 'invalid_email'
+             WHEN NOT valid_date THEN 'invalid_registration_date' END AS reason
+      FROM f)
+SELECT batch_id, count(*)::BIGINT AS raw_rows, count(*) FILTER (WHERE reason IS NULL)::BIGINT AS clean_rows,
+  count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS quarantined_rows,
+  count(*) FILTER (WHERE reason = 'invalid_user_id')::BIGINT AS invalid_user_id,
+  count(*) FILTER (WHERE reason = 'user_id_out_of_range')::BIGINT AS user_id_out_of_range,
+  count(*) FILTER (WHERE reason = 'invalid_age')::BIGINT AS invalid_age,
+  count(*) FILTER (WHERE reason = 'invalid_email')::BIGINT AS invalid_email,
+  count(*) FILTER (WHERE reason = 'invalid_registration_date')::BIGINT AS invalid_registration_date
+FROM r GROUP BY batch_id
+"""
+
+# Quarantine reasons of landed users, in checking order.
+USER_REASONS = ["invalid_user_id", "user_id_out_of_range", "invalid_age", "invalid_email",
+                "invalid_registration_date"]
+
+
+def users_layer_counts(raw: DataFrame) -> DataFrame:
+    """Per landed batch: raw rows, clean rows, quarantined rows and their reasons.
+
+    An audit of the staging step: clean plus quarantined rows always equal the raw rows.
+    """
+    staged = stage_users(validate_user_flags(raw))
+    reason = F.col("error_reason")
+    return (staged.groupBy("batch_id")
+            .agg(F.count(F.lit(1)).alias("raw_rows"),
+                 F.count_if(reason.isNull()).alias("clean_rows"),
+                 F.count_if(reason.isNotNull()).alias("quarantined_rows"),
+                 *[F.count_if(reason == r).alias(r) for r in USER_REASONS]))
+
+
+def users_layer_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users_layer_counts(table(spark, tables_dir, "users_raw"))
+
+
 def stage_users_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed clean table and the quarantine table; return all staged rows."""
     out = workspace(spark, "stage_users")
