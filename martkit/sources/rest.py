@@ -34,7 +34,8 @@ def fetch_pages(requests: DataFrame, transport: Transport, timeout: float = 30.0
                     status, body = transport(endpoint, int(page), timeout)
                 except Exception as exc:  # a failed request is recorded, not raised
                     status, body = 0, repr(exc)
-                rows.append((endpoint, int(page), _dt.datetime.utcnow(), int(status), body))
+                fetched_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+                rows.append((endpoint, int(page), fetched_at, int(status), body))
             yield pd.DataFrame(rows, columns=["endpoint", "page", "fetched_at", "http_status", "body"])
 
     return requests.select("endpoint", "page").mapInPandas(run, PAGE_SCHEMA)

@@ -243,3 +243,18 @@ def test_pages(spark):
     assert sorted((tuple(r) for r in rest.posts_from_pages(pages).collect()), key=repr) == \
         sorted([("/b/1/posts", 1, None, None, None), ("/b/1/posts", 1, 17, 5, "t")], key=repr)
     assert rest.failed_fetches(pages, "ARRAY").count() == 1
+
+
+def test_fetch_pages_with_injected_transport(spark):
+    def transport(endpoint, page, timeout):
+        # A made-up service: two pages of posts, then an empty page; page 9 fails.
+        if page == 9:
+            raise TimeoutError("no answer")
+        body = json.dumps([{"userId": 1, "id": page * 10, "title": f"p{page}"}] if page <= 2 else [])
+        return 200, body
+
+    requests = spark.createDataFrame([("/b/1/posts", p) for p in (1, 2, 3, 9)], "endpoint string, page int")
+    pages = rest.fetch_pages(requests, transport)
+    got = sorted((r.page, r.http_status) for r in pages.collect())
+    assert got == [(1, 200), (2, 200), (3, 200), (9, 0)]
+    assert sorted(r.post_id for r in rest.posts_from_pages(pages).collect()) == [10, 20]
