@@ -435,8 +435,8 @@ def append_fact_views(spark: SparkSession, path: str, views: DataFrame) -> None:
     """
     fresh = first_delivery(views)
     if tables.exists(spark, path):
-        dates = fresh.select("view_date").distinct()
-        existing = (spark.read.parquet(path).join(dates, "view_date", "left_semi")
+        dates = [r["view_date"] for r in views.select("view_date").distinct().collect()]
+        existing = (spark.read.parquet(path).where(F.col("view_date").isin(dates))
                     .select("view_date", "view_id"))
         fresh = fresh.join(existing, ["view_date", "view_id"], "left_anti")
     rows = fresh.select("view_id", "user_id", "lesson_id", "course_id", "viewed_at", "watch_seconds",

@@ -4,7 +4,7 @@ The lesson-view fact arrives as files in load order.  Each micro-batch:
 
 1. keeps the first delivery of each ``view_id`` in the batch and drops views already stored
    in the core fact by an earlier micro-batch (anti-join on ``(view_date, view_id)``; only
-   fact partitions of the batch's dates are read);
+   fact partitions of the batch's dates are read, a re-delivery having its view's date);
 2. appends those views to the core fact, partitioned by ``view_date`` and the micro-batch id;
 3. writes each mart's partial or state rows for those views into the mart's partition of
    the micro-batch (``load_id``).
@@ -55,8 +55,11 @@ def new_views(spark: SparkSession, fact_path: str, batch: DataFrame, epoch: int)
     fresh = first_delivery(batch)
     if not tables.exists(spark, fact_path):
         return fresh
-    stored = (spark.read.parquet(fact_path).where(F.col(EPOCH) < epoch)
-              .join(fresh.select("view_date").distinct(), "view_date", "left_semi")
+    # The batch's dates (at most a few hundred) prune the fact to the partitions that can
+    # hold a re-delivered view.
+    dates = [r["view_date"] for r in batch.select("view_date").distinct().collect()]
+    stored = (spark.read.parquet(fact_path)
+              .where(F.col("view_date").isin(dates) & (F.col(EPOCH) < epoch))
               .select("view_date", "view_id"))
     return fresh.join(stored, ["view_date", "view_id"], "left_anti")
 
