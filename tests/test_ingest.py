@@ -258,3 +258,16 @@ def test_fetch_pages_with_injected_transport(spark):
     got = sorted((r.page, r.http_status) for r in pages.collect())
     assert got == [(1, 200), (2, 200), (3, 200), (9, 0)]
     assert sorted(r.post_id for r in rest.posts_from_pages(pages).collect()) == [10, 20]
+
+
+def test_read_source_dispatch(spark, tmp_path):
+    from martkit.sources import dispatch
+
+    (tmp_path / "u.csv").write_text('user_id,name\n1,"A, B"\n')
+    (tmp_path / "u.jsonl").write_text('{"user_id": 2, "name": "C"}\n')
+    (tmp_path / "u.json").write_text('[\n {"user_id": 3, "name": "D"}\n]\n')
+    df = dispatch.read_many(spark, [("csv", str(tmp_path / "u.csv")), ("jsonl", str(tmp_path / "u.jsonl")),
+                                    ("json", str(tmp_path / "u.json"))], ["user_id", "name"])
+    assert sorted((str(r.user_id), r.name) for r in df.collect()) == [("1", "A, B"), ("2", "C"), ("3", "D")]
+    with pytest.raises(ValueError):
+        dispatch.read_source(spark, "xml", str(tmp_path))
