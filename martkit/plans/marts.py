@@ -198,13 +198,14 @@ def read_popularity(state_rows: DataFrame) -> DataFrame:
     """Merge popularity states per lesson; the reported course is the smallest recorded one."""
     per_bucket = (state_rows.groupBy("lesson_id", "user_bucket")
                   .agg(F.max_by("lesson_title", "last_batch").alias("lesson_title"),
+                       F.max("last_batch").alias("last_batch"),
                        F.min("course").alias("course"),
                        F.sum("views").alias("views"),
                        F.min("first_view").alias("first_view"),
                        F.max("last_view").alias("last_view"),
                        states.bitmap_merge("users").alias("users")))
     return (per_bucket.groupBy("lesson_id")
-            .agg(F.max("lesson_title").alias("lesson_title"),
+            .agg(F.max_by("lesson_title", "last_batch").alias("lesson_title"),
                  F.min("course").alias("course"),
                  F.sum("views").cast("bigint").alias("total_views"),
                  states.bitmap_finish("users").cast("bigint").alias("unique_users"),
