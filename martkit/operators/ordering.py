@@ -5,6 +5,11 @@ rows are range-partitioned on the order key (Spark samples the key to pick balan
 boundaries), sorted within each partition, numbered locally, and shifted by the number of
 rows in all earlier partitions.  The per-partition counts are one row per partition, a table
 whose size is bounded by the partition count.
+
+The numbered rows are checkpointed (to the session's shared checkpoint folder) before the
+counts are taken: the range boundaries come from a sample of the input, and an input that
+arrives in a different order on a second evaluation would sample different boundaries, so
+both the counts and the rows must come from one materialisation.
 """
 
 from __future__ import annotations
@@ -24,12 +29,16 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], out: str = "
     Rows that tie on every order column get consecutive numbers in an arbitrary order, so
     the order should be total (or ties should be identical rows).
     """
+    from martkit.session import shared_root
+
+    shared_root(df.sparkSession)
     keys = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                 .withColumn("_pid", F.spark_partition_id())
                 .withColumn("_local", F.monotonically_increasing_id()
-                            - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT)))
+                            - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT))
+                .checkpoint(eager=True))
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
