@@ -80,7 +80,7 @@ def test_scan_prunes_columns(spark):
 
 
 def test_filters_reach_the_scan(spark):
-    df = orders.paid_big_orders_batches_job(spark, os.path.join(data_dir(), "sf0.001"))
-    plan = executed_plan(df)
+    feed = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "shop_orders.parquet"))
+    plan = executed_plan(orders.paid_big_orders(feed).select("order_id", "user_id", "amount"))
     assert "PushedFilters: [IsNotNull(status), IsNotNull(amount), EqualTo(status,paid), " \
            "GreaterThanOrEqual(amount,150)]" in plan
