@@ -271,3 +271,14 @@ def test_read_source_dispatch(spark, tmp_path):
     assert sorted((str(r.user_id), r.name) for r in df.collect()) == [("1", "A, B"), ("2", "C"), ("3", "D")]
     with pytest.raises(ValueError):
         dispatch.read_source(spark, "xml", str(tmp_path))
+
+
+def test_csv_header_join_salted_path(spark, monkeypatch):
+    # Made-up landed lines; forcing the salted join must give the broadcast join's rows.
+    lines = [("a.csv", 1, "age,user_id,name")] + [("a.csv", i, f"{i},{i},n{i}") for i in range(2, 300)] + \
+            [("b.csv", 1, "user_id,name,age"), ("b.csv", 2, "7,x,1")]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, content string")
+    direct = sorted(map(tuple, ingest.csv_records(df, ["user_id", "name", "age"]).collect()))
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_HEADERS", 0)
+    salted = sorted(map(tuple, ingest.csv_records(df, ["user_id", "name", "age"]).collect()))
+    assert salted == direct and len(direct) == 299
