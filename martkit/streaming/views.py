@@ -45,6 +45,10 @@ def watch_time_writer(spark: SparkSession, new_views: DataFrame) -> DataFrame:
     return marts.watch_time_states(new_views)
 
 
+def viewer_sketch_writer(spark: SparkSession, new_views: DataFrame) -> DataFrame:
+    return marts.viewer_sketches(new_views)
+
+
 def popularity_writer(tables_dir: str) -> MartWriter:
     """Popularity states; lesson and course titles are read when each micro-batch runs."""
     def write(spark: SparkSession, new_views: DataFrame) -> DataFrame:

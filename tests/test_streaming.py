@@ -85,3 +85,18 @@ def test_jsonl_file_stream_processes_each_file_once(spark, tmp_path):
                  for r in file_streams.read_sinks(spark, root).collect())
     assert got == [("a.jsonl", 1, None), ("a.jsonl", 2, "invalid_json"), ("a.jsonl", 3, "invalid_json"),
                    ("b.jsonl", 1, "invalid_numeric_value")]
+
+
+def test_viewer_sketches_from_the_stream_are_close(spark, tmp_path):
+    views = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "lesson_views.parquet"))
+    root = str(tmp_path / "wh")
+    writers = {"sketch": view_streams.viewer_sketch_writer}
+    cut = dt.datetime(2024, 4, 1)
+    view_streams.process_batch(spark, views.where(F.col("load_dttm") < cut), 0, root, writers)
+    view_streams.process_batch(spark, views.where(F.col("load_dttm") >= cut), 1, root, writers)
+    est = {r.lesson_id: r.approx_unique_users
+           for r in marts.read_viewer_sketches(view_streams.read_mart(spark, root, "sketch")).collect()}
+    exact = {r.lesson_id: r.n for r in views.groupBy("lesson_id")
+             .agg(F.count_distinct("user_id").alias("n")).collect()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
