@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import months_between_boundaries, week_start_sunday
+from martkit.plans.orders import normalized_status
 from martkit.session import table
 
 # ---------------------------------------------------------------------------------------------
@@ -354,11 +355,6 @@ def cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                             table(spark, tables_dir, "lesson_views"))
 
 
-def normalized_status(col: str = "status"):
-    """Status with edge white space (spaces, tabs, newlines) removed, lower-cased."""
-    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
-
-
 def learner_360(learners: DataFrame, enrollments: DataFrame, views: DataFrame,
                 orders: DataFrame, events: DataFrame) -> DataFrame:
     """One profile row per learner; every source is aggregated per user before the joins."""
