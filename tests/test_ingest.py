@@ -282,3 +282,18 @@ def test_csv_header_join_salted_path(spark, monkeypatch):
     monkeypatch.setattr(ingest, "MAX_BROADCAST_HEADERS", 0)
     salted = sorted(map(tuple, ingest.csv_records(df, ["user_id", "name", "age"]).collect()))
     assert salted == direct and len(direct) == 299
+
+
+def test_read_lines_across_many_splits(spark, tmp_path):
+    # A file cut into many splits still gets consecutive 1-based line numbers.
+    lines = [f"line {i}" if i % 7 else "" for i in range(1, 40001)]
+    (tmp_path / "big.txt").write_text("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        df = files.read_lines(spark, str(tmp_path / "big.txt"))
+        assert df.rdd.getNumPartitions() > 5
+        got = sorted((r.line_no, r.content) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == list(enumerate(lines, start=1))
