@@ -32,14 +32,6 @@ def start_of(unit: str, ts: str | Column) -> Column:
     return F.trunc(F.to_date(t), unit)
 
 
-def units_crossed(unit: str, start: str | Column, end: str | Column) -> Column:
-    """Number of ``unit`` boundaries crossed between two timestamps (truncate, then diff)."""
-    s, e = _c(start), _c(end)
-    if unit == "month":
-        return months_between_boundaries(s, e)
-    if unit == "year":
-        return (F.year(e) - F.year(s)).cast("int")
-    return F.timestamp_diff(unit.upper(), F.date_trunc(unit, s), F.date_trunc(unit, e))
 
 
 def parse_mixed_date(col: str | Column) -> Column:

@@ -16,7 +16,7 @@ last committed micro-batch.  No watermark is used: a late view is counted whenev
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,7 +112,3 @@ def file_stream(spark: SparkSession, landing: str, schema: str, files_per_batch:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("recursiveFileLookup", True).parquet(landing))
 
-
-def run_until_drained(queries: Sequence) -> None:
-    for q in queries:
-        q.awaitTermination()
