@@ -11,42 +11,91 @@ piece of each length, and every piece looks up its own place by its rank.
 from __future__ import annotations
 
 import heapq
+import json
 import os
+import re
+from array import array
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from martkit.llm.staging import saved, shuffle_partitions
 from martkit.session import table
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 RANK_BITS = 48
+SLICE = 1 << 20
+SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
+#: How the word-level tokenizer splits lower-case text, and the same for plain Latin words.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PLAIN = re.compile("[!-~à-öø-ÿß]+")
+PLAIN_SPLIT = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿß]+|[0-9]|[^a-zà-öø-ÿß0-9]+")
 
-class WordIds(dict):
-    """Packed ids (little-endian unsigned 32-bit) of words, tokenized when first seen."""
 
-    def __init__(self, tokenizer: Tokenizer):
+class Memo(dict):
+    """Values computed when first asked for; starts anew when it holds ``CACHED_WORDS``."""
+
+    def __init__(self, value_of: Callable[[Any], bytes]):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.value_of = value_of
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+    def __missing__(self, key: Any) -> bytes:
+        value = self.value_of(key)
         if len(self) >= CACHED_WORDS:
             self.clear()
-        packed = self[word] = np.array(ids, "<u4").tobytes()
-        return packed
+        self[key] = value
+        return value
+
+
+class WordIds:
+    """Packed ids (little-endian unsigned 32-bit) of texts, word by word.
+
+    The tokenizer drops white space, so a text has the ids of its words.  If it is the word-level
+    tokenizer, words of plain Latin letters, digits and signs are put in lower case and split
+    here, and only the pieces go to its model: the ids are the same in a third of the time.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, splits_words: bool):
+        self.tokenizer, self.model, self.splits_words = tokenizer, tokenizer.model, splits_words
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {n: as_bytes.pre_tokenize_str(chr(n))[0][0] for n in range(0xC0, 0x100)}
+        self.pieces, self.words = Memo(self._piece), Memo(self._word)
+
+    def _piece(self, piece: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(piece.translate(self.letters))]).tobytes()
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.splits_words and "<|" not in text and PLAIN.fullmatch(low := text.lower()):
+            return b"".join(map(self.pieces.__getitem__, PLAIN_SPLIT.findall(low)))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def of_text(self, text: bytes) -> bytes:
+        """The ids of a whole text, whose words are looked up slice by slice."""
+        if self.splits_words and b"<|" not in text:  # special tokens are told by their case
+            text = text.lower()
+        found, at = [], 0
+        while at < len(text):
+            space = SPACE.search(text, at + SLICE)
+            end = space.start() if space else len(text)
+            found.append(b"".join(map(self.words.__getitem__, text[at:end].split())))
+            at = end
+        return b"".join(found)
 
 
 @lru_cache(maxsize=1)
 def _word_ids(tokenizer_json: str) -> WordIds:
-    return WordIds(Tokenizer.from_str(tokenizer_json))
+    patterns = [s["pattern"].get("Regex") for s in json.loads(tokenizer_json)["pre_tokenizer"].get("pretokenizers", []) if "pattern" in s]
+    return WordIds(Tokenizer.from_str(tokenizer_json), patterns == [SPLIT])
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, size: int = 4096, end_id: int = 2, text: str = "text") -> DataFrame:
@@ -61,12 +110,16 @@ def tokenize(docs: DataFrame, tokenizer_json: str, size: int = 4096, end_id: int
 
     @F.arrow_udf("array<binary>")
     def pieces(texts: pa.Array) -> pa.Array:
-        ids_of, end, step = _word_ids(tokenizer_json), np.array([end_id], "<u4").tobytes(), 4 * size
-        found = []
-        for t in texts.to_pylist():
-            ids = b"".join(map(ids_of.__getitem__, (t or b"").split())) + end
-            found.append([ids[at:at + step] for at in range(0, len(ids), step)])
-        return pa.array(found, pa.list_(pa.binary()))
+        ids_of, last, step = _word_ids(tokenizer_json), array("I", [end_id]).tobytes(), 4 * size
+        ids, ends, documents = bytearray(), [0], [0]
+        for text in texts:
+            start = len(ids)
+            ids += ids_of.of_text(text.as_py() or b"")
+            ids += last
+            ends += [*range(start + step, len(ids), step), len(ids)]
+            documents.append(len(ends) - 1)
+        found = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.array(ends, pa.int32()).buffers()[1], pa.py_buffer(ids)])
+        return pa.ListArray.from_arrays(pa.array(documents, pa.int32()), found)
 
     out = ("start", "length", "doc_tokens", "ids")
     kept = [F.col(f"doc.`{c}`") for c in docs.columns if c != text and c not in out]

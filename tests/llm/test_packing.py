@@ -50,10 +50,21 @@ def test_ids_lie_in_exactly_one_piece(spark):
 
 def test_word_cache_starts_anew_when_full(monkeypatch):
     monkeypatch.setattr(packing, "CACHED_WORDS", 2)
-    ids = packing.WordIds(Tokenizer.from_str(packing.word_tokenizer()))
-    text = b"one two three one two three"
-    assert np.frombuffer(b"".join(map(ids.__getitem__, text.split())), "<u4").tolist() == ids_of(text.decode())[:-1]
-    assert len(ids) <= 2
+    monkeypatch.setattr(packing, "SLICE", 5)
+    ids = packing.WordIds(Tokenizer.from_str(packing.word_tokenizer()), True)
+    text = b"one two  three\none two threefourfive "
+    assert np.frombuffer(ids.of_text(text), "<u4").tolist() == ids_of(text.decode())[:-1]
+    assert len(ids.words) <= 2 and len(ids.pieces) <= 2
+
+
+def test_plain_words_have_the_tokenizers_ids():
+    rng = random.Random(8)
+    signs = [chr(n) for n in range(33, 591)] + ["'s", "'LL", "<|", "K", "Å", "ẞ", "ab", "EN"] * 20
+    words = ["".join(rng.choices(signs, k=rng.randint(1, 9))) for _ in range(20_000)]
+    ids, tokenizer = packing._word_ids(packing.word_tokenizer()), Tokenizer.from_str(packing.word_tokenizer())
+    assert ids.splits_words
+    for w in words:
+        assert np.frombuffer(ids.of_text(w.encode()), "<u4").tolist() == tokenizer.encode(w, add_special_tokens=False).ids, w
 
 
 @pytest.mark.parametrize("seed", range(6))
