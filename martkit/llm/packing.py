@@ -41,6 +41,10 @@ PLAIN = re.compile("[!-~à-öø-ÿß]+")
 PLAIN_SPLIT = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zà-öø-ÿß]+|[0-9]|[^a-zà-öø-ÿß0-9]+")
 
 
+#: The columns of a piece of a document.
+PIECE = ("start", "length", "doc_tokens", "ids")
+
+
 class Memo(dict):
     """Values computed when first asked for; starts anew when it holds ``CACHED_WORDS``."""
 
@@ -108,28 +112,25 @@ def tokenize(docs: DataFrame, tokenizer_json: str, size: int = 4096, end_id: int
     text are those of its words in order.
     """
 
-    @F.arrow_udf("array<binary>")
+    @F.arrow_udf("array<struct<start: bigint, length: bigint, doc_tokens: bigint, ids: binary>>")
     def pieces(texts: pa.Array) -> pa.Array:
         ids_of, last, step = _word_ids(tokenizer_json), array("I", [end_id]).tobytes(), 4 * size
-        ids, ends, documents = bytearray(), [0], [0]
+        ids, starts, ends, totals, documents = bytearray(), [], [0], [], [0]
         for text in texts:
-            start = len(ids)
+            begin = len(ids)
             ids += ids_of.of_text(text.as_py() or b"")
             ids += last
-            ends += [*range(start + step, len(ids), step), len(ids)]
-            documents.append(len(ends) - 1)
-        found = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.array(ends, pa.int32()).buffers()[1], pa.py_buffer(ids)])
-        return pa.ListArray.from_arrays(pa.array(documents, pa.int32()), found)
-
-    out = ("start", "length", "doc_tokens", "ids")
-    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c != text and c not in out]
-    cut = docs.select(F.struct("*").alias("doc"), pieces(F.col(text).cast("binary")).alias("pieces"))
-    tokens = F.octet_length("ids").cast("long") / 4
-    before = F.size("pieces").cast("long") - 1
-    return (cut.select(*kept, (before * size + F.octet_length(F.element_at("pieces", -1)) / 4).cast("long").alias("doc_tokens"),
-                       F.posexplode("pieces").alias("at", "ids"))
-            .select(*[F.col(f"`{c}`") for c in docs.columns if c != text and c not in out],
-                    (F.col("at").cast("long") * size).alias("start"), tokens.cast("long").alias("length"), "doc_tokens", "ids"))
+            cuts = range(begin, len(ids), step)
+            starts += [(at - begin) // 4 for at in cuts]
+            ends += [*cuts[1:], len(ids)]
+            totals += [(len(ids) - begin) // 4] * len(cuts)
+            documents.append(len(starts))
+        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.array(ends, pa.int32()).buffers()[1], pa.py_buffer(ids)])
+        columns = [pa.array(starts, pa.int64()), pa.array(np.diff(ends) // 4, pa.int64()), pa.array(totals, pa.int64()), packed]
+        return pa.ListArray.from_arrays(pa.array(documents, pa.int32()), pa.StructArray.from_arrays(columns, list(PIECE)))
+
+    kept = [F.col(f"`{c}`") for c in docs.columns if c != text and c not in PIECE]
+    return docs.select(*kept, F.explode(pieces(F.col(text).cast("binary"))).alias("_piece")).select(*kept, "_piece.*")
 
 
 def pack_lengths(counts: dict[int, int], size: int) -> list[tuple[int, dict[int, int]]]:
