@@ -3,8 +3,8 @@
 Documents are tokenized once and cut into pieces of at most one sequence.  The packing itself
 looks only at the histogram of piece lengths, which has as many entries as a sequence has
 tokens however many documents there are.  Going from the longest length to the shortest, each
-length is added to the emptiest open packs; packs with the same content are one pattern with
-a count.  The finished patterns say which sequence and offset belong to the first, second, ...
+length is added to the emptiest open packs; packs with the same content are one layout with
+a count.  The finished layouts say which sequence and offset belong to the first, second, ...
 piece of each length, and every piece looks up its own place by its rank.
 """
 
@@ -98,8 +98,8 @@ class WordIds:
 
 @lru_cache(maxsize=1)
 def _word_ids(tokenizer_json: str) -> WordIds:
-    patterns = [s["pattern"].get("Regex") for s in json.loads(tokenizer_json)["pre_tokenizer"].get("pretokenizers", []) if "pattern" in s]
-    return WordIds(Tokenizer.from_str(tokenizer_json), patterns == [SPLIT])
+    layouts = [s["pattern"].get("Regex") for s in json.loads(tokenizer_json)["pre_tokenizer"].get("pretokenizers", []) if "pattern" in s]
+    return WordIds(Tokenizer.from_str(tokenizer_json), layouts == [SPLIT])
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, size: int = 4096, end_id: int = 2, text: str = "text") -> DataFrame:
@@ -138,23 +138,23 @@ def pack_lengths(counts: dict[int, int], size: int) -> list[tuple[int, dict[int,
     packs: defaultdict[int, list[tuple[int, dict[int, int]]]] = defaultdict(list)  # by tokens used
     used: list[int] = []  # a heap of the keys of packs
 
-    def put(fill: int, n: int, pattern: dict[int, int]) -> None:
+    def put(fill: int, n: int, layout: dict[int, int]) -> None:
         if not packs[fill]:
             heapq.heappush(used, fill)
-        packs[fill].append((n, pattern))
+        packs[fill].append((n, layout))
 
     for length in sorted(counts, reverse=True):
         left = counts[length]
         while left:
             if used and used[0] + length <= size:
                 fill = used[0]
-                n, pattern = packs[fill].pop()
+                n, layout = packs[fill].pop()
                 if not packs[fill]:
                     heapq.heappop(used)
                 if n > left:
-                    put(fill, n - left, pattern)
+                    put(fill, n - left, layout)
                 taken = min(n, left)
-                put(fill + length, taken, pattern | {length: pattern.get(length, 0) + 1})
+                put(fill + length, taken, layout | {length: layout.get(length, 0) + 1})
                 left -= taken
             else:
                 each = min(left, size // length)
@@ -163,12 +163,12 @@ def pack_lengths(counts: dict[int, int], size: int) -> list[tuple[int, dict[int,
     return [p for fill in sorted(packs) for p in packs[fill]]
 
 
-def _places(patterns: Iterable[tuple[int, dict[int, int]]]) -> dict[str, np.ndarray]:
+def _places(layouts: Iterable[tuple[int, dict[int, int]]]) -> dict[str, np.ndarray]:
     """For each length and range of ranks: first sequence, pieces in each sequence and first offset."""
     rows, ranks, sequence = [], defaultdict(int), 0
-    for n, pattern in patterns:
+    for n, layout in layouts:
         offset = 0
-        for length, each in pattern.items():
+        for length, each in layout.items():
             rows.append((length << RANK_BITS | ranks[length], sequence, each, offset))
             ranks[length] += n * each
             offset += each * length

@@ -68,18 +68,18 @@ def test_plain_words_have_the_tokenizers_ids():
 
 
 @pytest.mark.parametrize("seed", range(6))
-def test_patterns_hold_every_length_and_waste_little(seed):
+def test_layouts_hold_every_length_and_waste_little(seed):
     rng = random.Random(seed)
     counts = {rng.randint(1, 512): rng.randint(1, 10**rng.randint(0, 6)) for _ in range(rng.randint(1, 300))}
-    patterns = packing.pack_lengths(counts, 512)
+    layouts = packing.pack_lengths(counts, 512)
     held = dict.fromkeys(counts, 0)
-    for n, pattern in patterns:
-        assert n > 0 and sum(a * b for a, b in pattern.items()) <= 512
-        for length, each in pattern.items():
+    for n, layout in layouts:
+        assert n > 0 and sum(a * b for a, b in layout.items()) <= 512
+        for length, each in layout.items():
             held[length] += n * each
     assert held == counts
     least = max(sum(a * b for a, b in counts.items()) / 512, sum(n for a, n in counts.items() if a > 256))
-    assert sum(n for n, _ in patterns) <= 1.25 * least + 1
+    assert sum(n for n, _ in layouts) <= 1.25 * least + 1
 
 
 def test_repeated_rows_and_shared_lengths(spark):
