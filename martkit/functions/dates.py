@@ -54,5 +54,5 @@ def parse_mixed_date(col: str | Column) -> Column:
     return (F.when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), build(*parts_ymd))
             .when(t.rlike(r"^\d{1,2}\.\d{1,2}\.\d{4}$"), build(*parts_dmy))
             .when(t.rlike(r"^\d{8}$"), build(*compact))
-            .when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}T"), build(*parts_ymd))
+            .when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{2}(:\d{2}([.,]\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?$"), build(*parts_ymd))
             .when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), build(*parts_dmy)))

@@ -1,8 +1,8 @@
 """Validation rules as column expressions.
 
 Two rule sets exist for landed user rows.  The strict set never yields null and never raises:
-an unconvertible value is simply invalid.  The pattern set is looser and, like SQL pattern
-matching, yields null for null input.  Patterns end in ``\\z`` because Java's ``$`` also
+an unconvertible value is simply invalid.  The shape set is looser and, like SQL pattern
+matching, yields null for null input.  Expressions end in ``\\z`` because Java's ``$`` also
 matches before a trailing newline.
 """
 
@@ -16,8 +16,6 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-DIGITS = "0123456789"
-
 # Address pattern: local part of letters, digits and . _ % + -, a domain of letters, digits,
 # dots and dashes, and a top-level domain of at least two letters.
 EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
@@ -26,38 +24,30 @@ EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # Looser rules: digits only; date shape yyyy-mm-dd.
-DIGITS_PATTERN = r"^[0-9]+\z"
-DATE_SHAPE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DIGITS_ONLY = r"^[0-9]+\z"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def is_ascii_digits(col: str | Column) -> Column:
-    """Not null, not empty and only ASCII digits (no sign, space or other script); never null."""
-    c = _c(col)
-    return F.coalesce(c.isNotNull() & (c != "") & (F.translate(c, DIGITS, "") == ""), F.lit(False))
+    """One or more ASCII digits and nothing else; never null."""
+    return F.coalesce(_c(col).rlike(DIGITS_ONLY), F.lit(False))
 
 
 def is_int_in_range(col: str | Column, low: int, high: int) -> Column:
     """ASCII digits whose value lies in ``[low, high]``; never null, never raises."""
-    c = _c(col)
-    value = F.when(is_ascii_digits(c), c.try_cast("decimal(38,0)"))
-    return F.coalesce(is_ascii_digits(c) & value.between(low, high), F.lit(False))
+    number = F.regexp_extract(_c(col), DIGITS_ONLY, 0).try_cast("decimal(38,0)")
+    return F.coalesce(number.between(low, high), F.lit(False))
 
 
 def is_basic_email(col: str | Column) -> Column:
-    """Not null, not empty and the first '@' at character 2 or later; never null."""
-    c = _c(col)
-    return F.coalesce(c.isNotNull() & (F.instr(c, "@") > 1), F.lit(False))
+    """Something stands before the first '@'; never null."""
+    return F.coalesce(_c(col).rlike("^[^@]+@"), F.lit(False))
 
 
 def is_calendar_date(col: str | Column) -> Column:
-    """Exactly ``yyyy-mm-dd`` with ASCII digits, a real calendar date, year 0001 or later."""
-    c = _c(col)
-    shape = ((F.length(c) == 10) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-")
-             & (F.translate(F.concat(F.substring(c, 1, 4), F.substring(c, 6, 2),
-                                     F.substring(c, 9, 2)), DIGITS, "") == ""))
-    parsed = F.try_to_date(c, "yyyy-MM-dd")
-    real = parsed.isNotNull() & (F.year(parsed) >= 1) & (F.date_format(parsed, "yyyy-MM-dd") == c)
-    return F.coalesce(c.isNotNull() & shape & F.when(shape, real), F.lit(False))
+    """``yyyy-mm-dd`` in ASCII digits that names a day of year 1 or later; never null."""
+    day = F.try_to_date(F.regexp_extract(_c(col), DATE_SHAPE, 0), "yyyy-MM-dd")
+    return F.coalesce(day >= F.lit("0001-01-01").cast("date"), F.lit(False))
 
 
 def matches(col: str | Column, pattern: str) -> Column:
@@ -86,8 +76,8 @@ def strict_user_flags() -> dict[str, Column]:
 def pattern_user_flags() -> dict[str, Column]:
     """The looser pattern flags of a landed user row."""
     return {
-        "valid_user": matches("user_id", DIGITS_PATTERN),
-        "valid_age": matches("age", DIGITS_PATTERN),
+        "valid_user": matches("user_id", DIGITS_ONLY),
+        "valid_age": matches("age", DIGITS_ONLY),
         "valid_email": F.col("email").isNotNull(),
-        "valid_date": matches("registration_date", DATE_SHAPE_PATTERN),
+        "valid_date": matches("registration_date", DATE_SHAPE),
     }

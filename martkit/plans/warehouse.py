@@ -271,13 +271,13 @@ def run_users_flow(spark: SparkSession, root: str, landed: DataFrame,
         by_batch(quarantined_users(staged), f"{root}/stage/users_quarantine")
     finally:
         staged.unpersist()
-    new_clean = (spark.read.parquet(f"{root}/stage/users_clean")
+    new_clean = (spark.read.schema(clean_users(staged).schema).parquet(f"{root}/stage/users_clean")
                  .where(F.col("batch_id").isin(list(batch_ids))))
     core_path = f"{root}/core/dim_users"
     current = tables.read_current(spark, core_path)
     merged = latest_users(new_clean if current is None else current.unionByName(new_clean))
     v = tables.write_version(merged, core_path)
-    return spark.read.parquet(tables.version_path(core_path, v))
+    return spark.read.schema(merged.schema).parquet(tables.version_path(core_path, v))
 
 
 def users_warehouse_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,7 +436,7 @@ def append_fact_views(spark: SparkSession, path: str, views: DataFrame) -> None:
     fresh = first_delivery(views)
     if tables.exists(spark, path):
         dates = [r["view_date"] for r in views.select("view_date").distinct().collect()]
-        existing = (spark.read.parquet(path).where(F.col("view_date").isin(dates))
+        existing = (spark.read.schema(views.select("view_id", "view_date").schema).parquet(path).where(F.col("view_date").isin(dates))
                     .select("view_date", "view_id"))
         fresh = fresh.join(existing, ["view_date", "view_id"], "left_anti")
     rows = fresh.select("view_id", "user_id", "lesson_id", "course_id", "viewed_at", "watch_seconds",
@@ -499,26 +499,36 @@ def refresh_partitions(spark: SparkSession, mart_path: str, views: DataFrame,
             empty.write.mode("overwrite").parquet(f"{mart_path}/view_date={d.isoformat()}")
 
 
-def backfill_then_incremental(spark: SparkSession, path: str, views: DataFrame,
-                              cutoff: dt.datetime) -> DataFrame:
-    """Lesson-stats mart: one backfill load of rows loaded before ``cutoff``, then an
-    incremental load of the rows from the cutoff on, each view counted once.
-
-    The views counted by the backfill are kept as a key ledger partitioned by view date; the
-    incremental path drops re-deliveries of those views with an anti-join on
-    ``(view_date, view_id)``.  Both writes replace their own partitions, so either step can be
-    repeated.
+def load_lesson_stats(spark: SparkSession, path: str, views: DataFrame, load_id: str) -> None:
+    """Add one load to the lesson-stats mart under ``path``, counting each view once.
+
+    A ledger holds the keys of the views that each load has counted, partitioned by load and
+    view date.  A load leaves out what others have counted and replaces its own partitions, so
+    it can be repeated.
     """
-    before = views.where(F.col("load_dttm") < F.lit(cutoff))
-    after = views.where(F.col("load_dttm") >= F.lit(cutoff))
-    history = first_delivery(before, same=MART_VIEW_COLUMNS)
-    write_loads(lesson_stat_states(history), f"{path}/states", "backfill")
-    (history.select("view_date", "view_id").write.mode("overwrite")
-     .partitionBy("view_date").parquet(f"{path}/backfill_views"))
-    counted = spark.read.parquet(f"{path}/backfill_views")
-    new = first_delivery(after, same=MART_VIEW_COLUMNS).join(counted, ["view_date", "view_id"], "left_anti")
-    write_loads(lesson_stat_states(new), f"{path}/states", "incremental")
-    return read_lesson_stats(spark.read.parquet(f"{path}/states"))
+    new = first_delivery(views, same=MART_VIEW_COLUMNS)
+    ledger = f"{path}/counted_views"
+    if tables.exists(spark, ledger):
+        keys = new.select("view_id", "view_date", F.lit("").alias("load_id")).schema
+        counted = spark.read.schema(keys).parquet(ledger).where(F.col("load_id") != load_id)
+        new = new.join(counted.select("view_date", "view_id"), ["view_date", "view_id"], "left_anti")
+    write_loads(lesson_stat_states(new), f"{path}/states", load_id)
+    rows = new.select("view_id", "view_date", F.lit(load_id).alias("load_id"))
+    (tables.clustered_for(rows, ["view_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id", "view_date").parquet(ledger))
+
+
+def backfill_then_incremental(spark: SparkSession, path: str, views: DataFrame,
+                              *cutoffs: dt.datetime) -> DataFrame:
+    """Lesson-stats mart: a backfill of rows loaded before the first cutoff, then one load for
+    the rows up to each later cutoff, and one for the rest."""
+    edges = [None, *sorted(cutoffs), None]
+    for n, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):
+        part = views if start is None else views.where(F.col("load_dttm") >= F.lit(start))
+        part = part if end is None else part.where(F.col("load_dttm") < F.lit(end))
+        load_lesson_stats(spark, path, part, f"load-{n:06d}")
+    states = lesson_stat_states(first_delivery(views, same=MART_VIEW_COLUMNS)).schema
+    return read_lesson_stats(spark.read.schema(states).parquet(f"{path}/states"))
 
 
 def mart_backfill_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,43 +537,39 @@ def mart_backfill_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      dt.datetime(2024, 4, 1))
 
 
+PARTIALS = "lesson_id bigint, view_date date, total_views bigint, load_id string"
+
+
+def unfolded_partials(spark: SparkSession, partials_path: str, compacted: DataFrame | None) -> DataFrame:
+    """Partial rows of the loads that the compacted version does not hold."""
+    partials = spark.read.schema(PARTIALS).parquet(partials_path)
+    if compacted is None:
+        return partials
+    return partials.join(compacted.where("load_id is not null").select("load_id"), "load_id", "left_anti")
+
+
 def compact_partials(spark: SparkSession, partials_path: str, compact_path: str) -> int:
-    """Fold all partial rows up to the newest batch into one row per key as a new version.
+    """Fold all partial rows into one row per key as a new version.
 
-    The new version holds the folded totals plus the folded-through batch number, so a read
-    (:func:`read_compacted`) adds only partials of later batches.  Compacting again folds
-    the previous version with nothing new and gives the same rows.
+    Besides the totals, a version lists the loads folded into it, one row with only a
+    ``load_id`` each.  Loads written later are therefore added by the next read or fold,
+    whatever batches their rows come from, and folding again changes nothing.
     """
-    partials = spark.read.parquet(partials_path)
-    prev = tables.read_current(spark, compact_path)
-    last = partials.agg(F.max("batch_id").alias("b")).first()["b"]
-    if prev is not None:
-        done = prev.agg(F.max("folded_through").alias("b")).first()["b"]
-        todo = partials.where(F.col("batch_id") > F.lit(done)).where(F.col("batch_id") <= F.lit(last))
-        base = prev.select("lesson_id", "view_date", "total_views")
-    else:
-        todo = partials.where(F.col("batch_id") <= F.lit(last))
-        base = None
-    rows = todo.select("lesson_id", "view_date", "total_views")
-    if base is not None:
-        rows = base.unionByName(rows)
-    folded = (rows.groupBy("lesson_id", "view_date")
-              .agg(F.sum("total_views").cast("bigint").alias("total_views"))
-              .withColumn("folded_through", F.lit(last).cast("int")))
-    return tables.write_version(folded, compact_path)
+    done = tables.read_current(spark, compact_path)
+    new = unfolded_partials(spark, partials_path, done)
+    loads = new.select("load_id").distinct()
+    if done is not None:
+        loads = loads.unionByName(done.where("load_id is not null").select("load_id"))
+    totals = read_compacted(spark, partials_path, compact_path)
+    return tables.write_version(totals.unionByName(loads, allowMissingColumns=True), compact_path)
 
 
 def read_compacted(spark: SparkSession, partials_path: str, compact_path: str) -> DataFrame:
-    """Daily views from the compacted version plus partials of batches folded after it."""
-    cur = tables.read_current(spark, compact_path)
-    partials = spark.read.parquet(partials_path)
-    if cur is None:
-        rows = partials.select("lesson_id", "view_date", "total_views")
-    else:
-        done = cur.agg(F.max("folded_through").alias("b")).first()["b"]
-        rows = cur.select("lesson_id", "view_date", "total_views").unionByName(
-            partials.where(F.col("batch_id") > F.lit(done))
-            .select("lesson_id", "view_date", "total_views"))
+    """Daily views from the compacted version and the loads written after it."""
+    done = tables.read_current(spark, compact_path)
+    rows = unfolded_partials(spark, partials_path, done).drop("load_id")
+    if done is not None:
+        rows = rows.unionByName(done.where("load_id is null").drop("load_id"))
     return (rows.groupBy("lesson_id", "view_date")
             .agg(F.sum("total_views").cast("bigint").alias("total_views")))
 
@@ -576,5 +582,4 @@ def mart_compact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                 partials, "backfill")
     compact_partials(spark, partials, f"{root}/compacted")
     compact_partials(spark, partials, f"{root}/compacted")
-    cur = tables.read_current(spark, f"{root}/compacted")
-    return cur.select("lesson_id", "view_date", "total_views").orderBy("view_date", "lesson_id")
+    return read_compacted(spark, partials, f"{root}/compacted").orderBy("view_date", "lesson_id")

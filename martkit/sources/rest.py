@@ -43,7 +43,7 @@ def fetch_pages(requests: DataFrame, transport: Transport, timeout: float = 30.0
 
 def successful(pages: DataFrame, body_type: str) -> DataFrame:
     """Status-200 fetches whose body parses to ``body_type`` ('ARRAY' or 'OBJECT')."""
-    v = F.try_parse_json("body")
+    v = json.parse("body")
     return (pages.where(F.col("http_status") == 200)
             .withColumn("doc", v)
             .where(F.coalesce(json.json_type(F.col("doc")).startswith(body_type), F.lit(False))))

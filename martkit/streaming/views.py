@@ -66,7 +66,8 @@ def new_views(spark: SparkSession, fact_path: str, batch: DataFrame, epoch: int)
     # The batch's dates (at most a few hundred) prune the fact to the partitions that can
     # hold a re-delivered view.
     dates = [r["view_date"] for r in batch.select("view_date").distinct().collect()]
-    stored = (spark.read.parquet(fact_path)
+    key = batch.select("view_date", "view_id", F.lit(epoch).alias(EPOCH)).schema
+    stored = (spark.read.schema(key).parquet(fact_path)
               .where(F.col("view_date").isin(dates) & (F.col(EPOCH) < epoch))
               .select("view_date", "view_id"))
     return fresh.join(stored, ["view_date", "view_id"], "left_anti")

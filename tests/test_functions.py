@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from martkit.functions import casts, hashing, validation
+from martkit.functions import casts, hashing, json, validation
 from martkit.functions.dates import months_between_boundaries, parse_mixed_date, week_start_sunday
 from martkit.plans import quality
 
@@ -43,7 +43,7 @@ def test_pattern_rules(spark):
     assert tuple(rows[2]) == (False, True, True, False)
 
 
-def test_email_and_uuid_patterns(spark):
+def test_email_and_uuid_expressions(spark):
     emails = {"a.b+c@x-y.example.org": True, "a@": False, " a@b.cd": False, "a@b.c": False,
               None: None}
     df = one_column(spark, list(emails)).select("x", validation.is_email_address("x").alias("ok"))
@@ -148,3 +148,11 @@ def test_approx_distinct_is_close(spark):
     for k in range(3):
         exact = len({i % 20000 for i in range(k, 50000, 3)})
         assert abs(got[k] - exact) <= 0.05 * exact
+
+
+def test_text_after_a_json_value_or_a_date_without_a_time(spark):
+    # Made up: values followed by stray text.
+    rows = spark.createDataFrame([('{"lesson_id": 5} trailing', "2024-01-01Tzzz"), ('{"lesson_id": 5}', "2024-01-01T"),
+                                  (' [1] ', "2024-01-01T10:30:00Z")], "j string, d string")
+    got = rows.select(json.parse("j").isNotNull().alias("j"), parse_mixed_date("d").cast("string").alias("d")).collect()
+    assert [tuple(r) for r in got] == [(False, None), (True, None), (True, "2024-01-01")]

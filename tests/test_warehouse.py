@@ -104,12 +104,47 @@ def test_compaction_keeps_reads_and_is_idempotent(spark, tmp_path):
     warehouse.compact_partials(spark, partials, compacted)
     first = sorted(map(tuple, warehouse.read_compacted(spark, partials, compacted).collect()))
     warehouse.compact_partials(spark, partials, compacted)
-    second = sorted(map(tuple, tables.read_current(spark, compacted)
+    second = sorted(map(tuple, tables.read_current(spark, compacted).where("load_id is null")
                         .select("lesson_id", "view_date", "total_views").collect()))
     assert before == first == second
     assert sum(r[2] for r in first) == views.select("view_id").distinct().count()
 
 
+def test_loads_after_a_compaction_count_whatever_their_batches(spark, tmp_path):
+    views = first_delivery(spark.read.parquet(os.path.join(data_dir(), "sf0.001", "lesson_views.parquet")))
+    partials, compacted = str(tmp_path / "partials"), str(tmp_path / "compacted")
+    newer = F.col("view_id") % 2 == 0
+    marts.write_loads(marts.daily_view_partials(views.where(newer)), partials, "first")
+    warehouse.compact_partials(spark, partials, compacted)
+    marts.write_loads(marts.daily_view_partials(views.where(~newer)), partials, "second")
+    plain = sorted(map(tuple, warehouse.read_compacted(spark, partials, str(tmp_path / "none")).collect()))
+    for _ in range(2):
+        assert sorted(map(tuple, warehouse.read_compacted(spark, partials, compacted).collect())) == plain
+        warehouse.compact_partials(spark, partials, compacted)
+
+
+def test_loads_survive_an_empty_start(spark, tmp_path):
+    views = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "lesson_views.parquet"))
+    fact = str(tmp_path / "fact")
+    warehouse.append_fact_views(spark, fact, views.limit(0))
+    warehouse.append_fact_views(spark, fact, views)
+    warehouse.append_fact_views(spark, fact, views)
+    assert spark.read.parquet(fact).count() == views.select("view_id").distinct().count()
+    raw = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "users_raw.parquet"))
+    first = raw.agg(F.min("batch_id")).first()[0]
+    bad = raw.withColumn("user_id", F.when(F.col("batch_id") > first, F.col("user_id")).otherwise("x"))
+    assert warehouse.run_users_flow(spark, str(tmp_path / "wh"), bad, [first]).collect() == []
+    assert warehouse.run_users_flow(spark, str(tmp_path / "wh"), bad, [first + 1]).count() > 0
+
+
+def test_backfill_with_any_number_of_later_loads(spark, tmp_path):
+    views = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "lesson_views.parquet"))
+    cuts = [T(2024, 2, 1), T(2024, 3, 1), T(2024, 5, 1)]
+    found = [sorted(map(tuple, warehouse.backfill_then_incremental(spark, str(tmp_path / str(n)), views, *c).collect()))
+             for n, c in enumerate([cuts, [T(2020, 1, 1)], [T(2030, 1, 1)]])]
+    assert found[0] == found[1] == found[2] and found[0]
+
+
 def test_staging_splits_every_row_once(spark):
     raw = spark.read.parquet(os.path.join(data_dir(), "odd", "users_raw.parquet"))
     staged = warehouse.stage_users(warehouse.validate_user_flags(raw))
