@@ -49,13 +49,19 @@ def _placeholder(kind: Column) -> Column:
 
 
 def _visit(seen: Column, part: Column) -> Column:
-    """``seen`` (text and attachments of a turn so far) with one more part."""
+    """``seen`` (a turn's text and attachments so far) with one more part.
+
+    Text waits in ``open`` until an attachment or the end follows, so that a control string that
+    lies across two parts is escaped as well.
+    """
+    written = F.concat(seen["text"], escaped(seen["open"]))
     tokens = reduce(lambda rest, kind: rest.when(part["kind"] == kind, UNIT_TOKENS[kind] * part["units"]), UNIT_TOKENS, F)
     attachment = F.struct(part["kind"].alias("kind"), part["ref"].alias("ref"),
-                          F.coalesce(tokens, F.lit(0)).cast("long").alias("tokens"), F.length(seen["text"]).cast("long").alias("start"))
+                          F.coalesce(tokens, F.lit(0)).cast("long").alias("tokens"), F.length(written).cast("long").alias("start"))
     is_file = F.coalesce(part["kind"].isin(*UNIT_TOKENS), F.lit(False))
     return F.struct(
-        F.concat(seen["text"], F.when(is_file, _placeholder(part["kind"])).otherwise(escaped(part["text"]))).alias("text"),
+        F.when(is_file, F.concat(written, _placeholder(part["kind"]))).otherwise(seen["text"]).alias("text"),
+        F.when(is_file, "").otherwise(F.concat(seen["open"], F.coalesce(part["text"], F.lit("")))).alias("open"),
         F.when(is_file, F.concat(seen["files"], F.array(attachment))).otherwise(seen["files"]).alias("files"))
 
 
@@ -72,9 +78,13 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
     text, nulls first.  A part of another kind counts as text; null parts, texts and roles are
     empty; repeated rows are repeated turns.  An empty table gives no conversation.
     """
-    empty = F.struct(F.lit("").alias("text"), F.array().cast(FILES).alias("files"))
+    empty = F.struct(F.lit("").alias("text"), F.lit("").alias("open"), F.array().cast(FILES).alias("files"))
+
+    def closed(seen: Column) -> Column:
+        return F.struct(F.concat(seen["text"], escaped(seen["open"])).alias("text"), seen["files"].alias("files"))
+
     rows = turns.select(F.col(conversation).alias("id"), F.col(turn).alias("turn"), F.coalesce(role, F.lit("")).alias("role"),
-                        F.aggregate(F.coalesce(F.col(parts), F.array().cast(PARTS)), empty, _visit).alias("body"))
+                        F.aggregate(F.coalesce(F.col(parts), F.array().cast(PARTS)), empty, _visit, closed).alias("body"))
     head = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(TEXT))
     rows = rows.select("id", "turn", "role", "body.files", F.length(head).cast("long").alias("head"),
                        F.length("body.text").cast("long").alias("chars"), F.concat(head, "body.text", F.lit(END)).alias("piece"))

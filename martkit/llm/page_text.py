@@ -61,25 +61,32 @@ def _named_other(attrs: dict[str, str | None], in_main: bool) -> bool:
     return False
 
 
+def _number(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
+#: What stands around a page's outermost elements, in the form of an open element.
+TOP = ("", _number(""), True, False, False)
+
+
 class _Reader(HTMLParser):
     """Collects the text blocks of one page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, place, left out, in the article
+        self.open: list[tuple[str, int, bool, bool, bool]] = []  # tag, place, plain, left out, in the article
         self.text: list[str] = []
-        self.blocks: list[tuple[str, str, bool, bool, str]] = []  # place, place around it, plain, in the article, text
-        self.makeup: dict[str, list[str]] = {}
+        self.blocks: list[tuple[int, int, bool, bool, str]] = []  # place, place around it, plain, in the article, text
+        self.makeup: dict[int, list[str]] = {}
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text = []
         if text:
             at = next((n for n in range(len(self.open) - 1, -1, -1) if self.open[n][0] not in INLINE), -1)
-            place = self.open[at][1] if at >= 0 else ""
-            around = next((e[1] for e in reversed(self.open[:max(at, 0)]) if e[0] not in INLINE), "")
-            in_main = at >= 0 and self.open[at][3]
-            self.blocks.append((place, around, "." not in place.rpartition("/")[2], in_main, text))
+            _, place, plain, _, in_main = self.open[at] if at >= 0 else TOP
+            around = next((self.open[n][1] for n in range(at - 1, -1, -1) if self.open[n][0] not in INLINE), TOP[1])
+            self.blocks.append((place, around, plain, in_main, text))
 
     def close_to(self, n: int) -> None:
         if any(e[0] not in INLINE for e in self.open[n:]):
@@ -99,18 +106,18 @@ class _Reader(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        around = self.open[-1] if self.open else ("", "", False, False)
+        around = self.open[-1] if self.open else TOP
         got = dict(attrs)
-        in_main = around[3] or tag in MAIN or got.get("role") == "main"
-        left_out = around[2] or tag in OTHER_TAGS or (tag == "header" and not around[3]) or got.get("role") in OTHER_ROLES
+        in_main = around[4] or tag in MAIN or got.get("role") == "main"
+        left_out = around[3] or tag in OTHER_TAGS or (tag == "header" and not around[4]) or got.get("role") in OTHER_ROLES
         if tag not in ("html", "body", "main"):
-            left_out = left_out or "hidden" in got or got.get("aria-hidden") == "true" or _named_other(got, around[3])
-        place = around[1]
+            left_out = left_out or "hidden" in got or got.get("aria-hidden") == "true" or _named_other(got, around[4])
+        place, plain = around[1:3]
         if tag not in INLINE:
             label = ".".join([tag, *sorted((got.get("class") or "").split())])
             self.makeup.setdefault(place, []).append(label)
-            place = f"{place}/{label}"
-        self.open.append((tag, place, left_out, in_main))
+            place, plain = _number(f"{place}/{label}"), "." not in label
+        self.open.append((tag, place, plain, left_out, in_main))
 
     def handle_endtag(self, tag: str) -> None:
         for n in range(len(self.open) - 1, -1, -1):
@@ -121,14 +128,10 @@ class _Reader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.open or not self.open[-1][2]:
+        if not self.open or not self.open[-1][3]:
             self.text.append(data)
 
 
-def _number(text: str) -> int:
-    return xxhash.xxh64_intdigest(text) - (1 << 63)
-
-
 def page_blocks(html: str | None) -> tuple[list[dict], list[dict]]:
     """The candidate blocks of a page, and the make-up of the elements around them."""
     reader = _Reader()
@@ -136,9 +139,9 @@ def page_blocks(html: str | None) -> tuple[list[dict], list[dict]]:
     reader.close()
     reader.end_block()
     blocks = [b for b in reader.blocks if b[3]] or reader.blocks
-    makeup = {around: _number("|".join(reader.makeup.get(around, []))) for _, around, *_ in blocks}
-    return ([{"place": _number(place), "around": _number(around), "plain": plain, "text": text} for place, around, plain, _, text in blocks],
-            [{"around": _number(around), "makeup": m} for around, m in makeup.items()])
+    makeup = {around: _number("|".join(reader.makeup.get(around, []))) for around in {b[1] for b in blocks}}
+    return ([{"place": place, "around": around, "plain": plain, "text": text} for place, around, plain, _, text in blocks],
+            [{"around": around, "makeup": m} for around, m in makeup.items()])
 
 
 def low_importance(read: DataFrame, least_pages: int = 5, threshold: float = 0.2) -> DataFrame:

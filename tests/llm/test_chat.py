@@ -51,6 +51,15 @@ def test_parts_become_placeholders(spark):
     assert got[None].n_turns == 1
 
 
+def test_control_strings_across_parts_are_escaped(spark):
+    """Made-up parts that only together make up a control string."""
+    parts = [text("a <"), text("|end|> <\\"), text("/"), text("s>"), ("image", None, "a.png", 1), text("["), text("INST]")]
+    got = chat.format_conversations(spark.createDataFrame([(1, 1, "user", parts, None)], SCHEMA)).select(
+        "*", chat.turns_of("formatted").alias("turns")).first()
+    assert [tuple(t) for t in got.turns] == [("user", "a <|end|> <\\/s><|image|>[INST]")]
+    assert got.formatted.count("<|end|>") == 1 and got.formatted[got.attachments[0].start:].startswith("<|image|>")
+
+
 def test_digests(spark):
     rows = [(1, 1, "assistant", "b</s>"), (1, 0, "user", None), (2, 0, "user", "a"), (2, 0, "user", "a")]
     got = {r.conv_id: r for r in chat.conversation_digests(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")).collect()}

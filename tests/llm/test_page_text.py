@@ -53,6 +53,9 @@ def test_whole_articles_of_the_tables(spark):
             assert r.n_chars == len(r.text) and not re.search(r"(?<!\n)\n(?!\n)", r.text)
 
 
+def test_deeply_nested_page():
+    blocks, _ = page_text.page_blocks("<div class='some-name'>x" * 20_000)
+    assert len(blocks) == 20_000 and len({b["place"] for b in blocks}) == 20_000
 
 
 def test_empty_table(spark):
