@@ -56,3 +56,29 @@ def parse_mixed_date(col: str | Column) -> Column:
             .when(t.rlike(r"^\d{8}$"), build(*compact))
             .when(t.rlike(r"^\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{2}(:\d{2}([.,]\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?$"), build(*parts_ymd))
             .when(t.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), build(*parts_dmy)))
+
+
+def parse_mixed_timestamp(col: str | Column) -> Column:
+    """A time written in one of several layouts, as a timestamp in UTC without zone.
+
+    ``2024-03-05 14:07:09`` with a space or ``T``, fractions, and ``Z`` or an offset such as
+    ``+03:00``; ``05.03.2024 14:07``, with or without seconds; whole seconds since 1970.  Text
+    without an offset is UTC.  Null when no layout fits or the time is not real.
+    """
+    t = F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+    iso = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)(?:Z|([+-])(\d{2}):?(\d{2}))?$"
+    dotted = r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}:\d{2}(?::\d{2})?)$"
+
+    def part(layout: str, n: int) -> Column:
+        return F.regexp_extract(t, layout, n)
+
+    def number(n: int) -> Column:
+        return F.coalesce(part(iso, n).try_cast("int"), F.lit(0))
+
+    local = F.concat_ws(" ", part(iso, 1), part(iso, 2)).try_cast("timestamp_ntz")
+    ahead = F.make_dt_interval(F.lit(0), number(4), number(5))
+    day = F.concat_ws("-", part(dotted, 3), part(dotted, 2), part(dotted, 1))
+    epoch = F.expr("timestamp_ntz'1970-01-01'") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), t.try_cast("decimal(18,6)"))
+    return (F.when(t.rlike(iso), F.when(part(iso, 3) == "-", local + ahead).otherwise(local - ahead))
+            .when(t.rlike(dotted), F.concat_ws(" ", day, part(dotted, 4)).try_cast("timestamp_ntz"))
+            .when(t.rlike(r"^\d{1,11}$"), epoch))

@@ -2,9 +2,8 @@
 
 Most scalar work uses ``pyspark.sql.functions`` directly (``lower``, ``instr``, ``md5``,
 ``transform``, ...).  The helpers below pin down the cases that need care: unsigned ranges,
-decimal truncation, Sunday weeks, boundary-counting date differences, literal separators,
-single replacements, half-even rounding of doubles, null-skipping arg extremes and unsigned
-random numbers.
+literal separators, single replacements, half-even rounding of doubles, null-skipping arg
+extremes and unsigned random numbers.
 """
 
 from __future__ import annotations
@@ -30,59 +29,6 @@ def to_unsigned(col: str | Column, bits: int) -> Column:
     return F.when(value.between(0, UNSIGNED_MAX[bits]), value.cast(UNSIGNED_TYPE[bits]))
 
 
-def to_decimal_truncated(col: str | Column, precision: int, scale: int) -> Column:
-    """Decimal with extra digits cut toward zero (a bare cast rounds)."""
-    c = _c(col).try_cast("decimal(38,18)")
-    cut = F.when(c >= 0, F.floor(c, scale)).otherwise(F.ceil(c, scale))
-    return cut.try_cast(f"decimal({precision},{scale})")
-
-
-def to_datetime_seconds(col: str | Column) -> Column:
-    """Timestamp (without zone) truncated to whole seconds."""
-    return F.date_trunc("second", F.to_timestamp_ntz(_c(col)))
-
-
-def to_datetime_millis(col: str | Column) -> Column:
-    return F.date_trunc("millisecond", F.to_timestamp_ntz(_c(col)))
-
-
-# Timestamp layouts tried in order when cleaning a mixed-format column.
-TIMESTAMP_LAYOUTS = ["yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-                     "yyyy-MM-dd", "dd.MM.yyyy HH:mm:ss", "dd.MM.yyyy", "dd/MM/yyyy HH:mm:ss",
-                     "dd/MM/yyyy", "yyyyMMdd'T'HHmmss", "yyyyMMddHHmmss", "yyyyMMdd"]
-
-
-def parse_timestamp_best_effort(col: str | Column, strict: bool = False) -> Column:
-    """First layout of :data:`TIMESTAMP_LAYOUTS` that parses the trimmed text; digits only
-    with 9 to 10 digits are read as Unix seconds.  ``strict`` raises on text that fits none."""
-    t = F.regexp_replace(_c(col), r"^\s+|\s+$", "")
-    tries = [F.try_to_timestamp(t, F.lit(fmt)) for fmt in TIMESTAMP_LAYOUTS]
-    epoch = F.when(t.rlike(r"^[0-9]{9,10}\z"), F.timestamp_seconds(t.try_cast("bigint")))
-    out = F.coalesce(*tries, epoch).cast("timestamp_ntz")
-    if strict:
-        return F.when(out.isNull() & t.isNotNull(),
-                      F.raise_error(F.concat(F.lit("cannot parse timestamp: "), t))).otherwise(out)
-    return out
-
-
-def start_of_week_sunday(col: str | Column) -> Column:
-    d = F.to_date(_c(col))
-    return F.date_sub(d, F.dayofweek(d) - 1)
-
-
-def date_diff_boundaries(unit: str, start: str | Column, end: str | Column) -> Column:
-    """Number of ``unit`` boundaries crossed from ``start`` to ``end`` (31 Jan -> 1 Feb is one
-    month): both ends are truncated to the unit before taking the difference."""
-    s, e = _c(start), _c(end)
-    if unit == "month":
-        return (F.year(e) * 12 + F.month(e)) - (F.year(s) * 12 + F.month(s))
-    if unit == "year":
-        return F.year(e) - F.year(s)
-    if unit == "week":
-        return F.datediff(start_of_week_sunday(e), start_of_week_sunday(s)) / 7
-    return F.timestamp_diff(unit.upper(), F.date_trunc(unit, s), F.date_trunc(unit, e))
-
-
 def replace_one(col: str | Column, find: str, replacement: str) -> Column:
     """Replace only the first occurrence of the literal ``find``."""
     c = _c(col)
@@ -125,21 +71,6 @@ def round_half_even(col: str | Column, digits: int = 0) -> Column:
     return F.rint(_c(col) * scale) / scale
 
 
-def assume_not_null(col: str | Column, default) -> Column:
-    """The value, or the type's default where it is null."""
-    return F.coalesce(_c(col), F.lit(default))
-
-
-def has(array: str | Column, value) -> Column:
-    """Array membership that is false (not null) for a missing value."""
-    return F.coalesce(F.array_contains(_c(array), value), F.lit(False))
-
-
-def array_first(array: str | Column, predicate) -> Column:
-    """First element satisfying ``predicate``, null if none."""
-    return F.get(F.filter(_c(array), predicate), 0)
-
-
 def arg_max_skip_null(value: str | Column, by: str | Column) -> Column:
     """``value`` at the greatest ``by`` among rows where ``value`` is not null."""
     v = _c(value)

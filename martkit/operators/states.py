@@ -1,9 +1,9 @@
 """Mergeable aggregate states stored as ordinary columns.
 
 A state is a (partial, merge, finish) triple of column expressions.  Counts and sums merge
-with ``sum``, extremes with ``min``/``max``.  Exact distinct sets are kept as bitmaps: one row
-per key and bitmap bucket of the value (32,768 values per bucket), so no single state row grows
-with the data, and a hot key is spread over as many rows as it has buckets.
+with ``sum``, extremes with ``min``/``max``.  Exact distinct sets need no state type: a mart keeps
+one row per key and value, so no single row grows with the data and a hot key is spread over as
+many rows as it has values.
 """
 
 from __future__ import annotations
@@ -12,26 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bucket_of(col: str | Column) -> Column:
-    """The bitmap bucket a bigint value falls into."""
-    return F.bitmap_bucket_number(col)
-
-
-def bitmap_state(col: str | Column) -> Column:
-    """Partial exact-distinct state of the values of ``col`` within one bucket."""
-    return F.bitmap_construct_agg(F.bitmap_bit_position(col))
-
-
-def bitmap_merge(col: str | Column) -> Column:
-    """Merge exact-distinct bitmap states of the same bucket."""
-    return F.bitmap_or_agg(col)
-
-
-def bitmap_finish(col: str | Column) -> Column:
-    """Distinct count over the merged bitmap states of all buckets of a key."""
-    return F.sum(F.bitmap_count(col))
-
-
 def avg_state(col: str | Column) -> Column:
     """Partial average state: ``struct(sum, count)`` of the non-null values."""
     return F.struct(F.sum(col).alias("sum"), F.count(col).alias("count"))

@@ -12,12 +12,16 @@ writes the mart below the session's shared folder and returns the mart's read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.scalar import round_half_even
 from martkit.operators import states
 from martkit.operators.dedup import MART_VIEW_COLUMNS, first_delivery
 from martkit.session import table, workspace
+from martkit.sources import tables
 
 # ---------------------------------------------------------------------------------------------
 # SQL (DuckDB) stating what each mart's read returns; tests compare the jobs with it.
@@ -126,31 +130,27 @@ def daily_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # State mart: per-lesson totals, exact distinct viewers, first and last view.
 
-def lesson_stat_states(first_views: DataFrame, keys: tuple[str, ...] = ("lesson_id",)) -> DataFrame:
-    """State rows of one load: per (keys, user bucket) the view count, min/max ``viewed_at``
-    and a bitmap of the users.
+def lesson_stat_states(first_views: DataFrame) -> DataFrame:
+    """State rows of one load: per lesson and user the view count and min/max ``viewed_at``.
 
-    Counts and extremes merge correctly at this finer grain, and the bucket spreads a hot
-    lesson over many rows.  The load itself is the partition the rows are written to.
+    There are never more state rows than views, and a hot lesson is spread over its viewers.
+    The load itself is the partition the rows are written to.
     """
-    return (first_views.withColumn("user_bucket", states.bucket_of("user_id"))
-            .groupBy(*keys, "user_bucket")
+    return (first_views.groupBy("lesson_id", "user_id")
             .agg(F.count(F.lit(1)).alias("views"),
                  F.min("viewed_at").alias("first_view_at"),
-                 F.max("viewed_at").alias("last_view_at"),
-                 states.bitmap_state("user_id").alias("users")))
-
-
-def merge_lesson_stats(state_rows: DataFrame, keys: tuple[str, ...] = ("lesson_id",)) -> DataFrame:
-    """Merge per-load states: first per (keys, bucket), then per keys."""
-    per_bucket = (state_rows.groupBy(*keys, "user_bucket")
-                  .agg(F.sum("views").alias("views"),
-                       F.min("first_view_at").alias("first_view_at"),
-                       F.max("last_view_at").alias("last_view_at"),
-                       states.bitmap_merge("users").alias("users")))
-    return (per_bucket.groupBy(*keys)
+                 F.max("viewed_at").alias("last_view_at")))
+
+
+def merge_lesson_stats(state_rows: DataFrame) -> DataFrame:
+    """Merge the states of all loads: first per lesson and user, then per lesson."""
+    per_user = (state_rows.groupBy("lesson_id", "user_id")
+                .agg(F.sum("views").alias("views"),
+                     F.min("first_view_at").alias("first_view_at"),
+                     F.max("last_view_at").alias("last_view_at")))
+    return (per_user.groupBy("lesson_id")
             .agg(F.sum("views").cast("bigint").alias("total_views"),
-                 states.bitmap_finish("users").cast("bigint").alias("unique_users"),
+                 F.count("user_id").alias("unique_users"),
                  F.min("first_view_at").alias("first_view_at"),
                  F.max("last_view_at").alias("last_view_at")))
 
@@ -173,47 +173,47 @@ def lesson_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def popularity_states(first_views: DataFrame, lessons: DataFrame, courses: DataFrame) -> DataFrame:
     """Per-load popularity states, with lesson and course titles looked up at load time.
 
-    The views are aggregated before the dimension lookups, so the joins see one row per
-    (load, lesson, bucket) instead of one per view.
+    One row per lesson carries its counts and titles; further rows, with nothing else, name its
+    viewers.  Titles can be long, so they are stored once per lesson and load, and the views are
+    aggregated before the lookups.
     """
-    st = (first_views.withColumn("user_bucket", states.bucket_of("user_id"))
-          .groupBy("lesson_id", "user_bucket")
-          .agg(F.count(F.lit(1)).alias("views"),
-               F.max("batch_id").alias("last_batch"),
-               F.min("course_id").alias("course_id"),
-               F.min("viewed_at").alias("first_view"),
-               F.max("viewed_at").alias("last_view"),
-               states.bitmap_state("user_id").alias("users")))
+    grouped = (first_views.groupingSets([["lesson_id"], ["lesson_id", "user_id"]], "lesson_id", "user_id")
+               .agg(F.grouping("user_id").alias("whole"),
+                    F.count(F.lit(1)).alias("views"),
+                    F.max("batch_id").alias("last_batch"),
+                    F.min("course_id").alias("course_id"),
+                    F.min("viewed_at").alias("first_view"),
+                    F.max("viewed_at").alias("last_view")))
     titles = lessons.select("lesson_id", F.col("title").alias("lesson_title"))
     course_titles = courses.select("course_id", F.col("title").alias("course_title"))
-    return (st.join(titles, "lesson_id", "left")
+    of_lesson = F.col("whole") == 1
+    measures = ["views", "last_batch", "course_id", "first_view", "last_view"]
+    rows = (grouped.where(of_lesson | F.col("user_id").isNotNull())
+            .select("lesson_id", "user_id", *[F.when(of_lesson, F.col(c)).alias(c) for c in measures],
+                    F.when(of_lesson, F.col("lesson_id")).alias("titled_lesson")))
+    return (rows.join(titles.withColumnRenamed("lesson_id", "titled_lesson"), "titled_lesson", "left")
             .join(course_titles, "course_id", "left")
             .withColumn("course", F.when(F.col("course_id").isNotNull(),
                                          F.struct("course_id", "course_title")))
-            .select("lesson_id", "user_bucket", "last_batch", "lesson_title", "course", "views",
-                    "first_view", "last_view", "users"))
+            .select("lesson_id", "user_id", "last_batch", "lesson_title", "course", "views",
+                    "first_view", "last_view"))
 
 
 def read_popularity(state_rows: DataFrame) -> DataFrame:
     """Merge popularity states per lesson; the reported course is the smallest recorded one."""
-    per_bucket = (state_rows.groupBy("lesson_id", "user_bucket")
-                  .agg(F.max_by("lesson_title", "last_batch").alias("lesson_title"),
-                       F.max("last_batch").alias("last_batch"),
-                       F.min("course").alias("course"),
-                       F.sum("views").alias("views"),
-                       F.min("first_view").alias("first_view"),
-                       F.max("last_view").alias("last_view"),
-                       states.bitmap_merge("users").alias("users")))
-    return (per_bucket.groupBy("lesson_id")
-            .agg(F.max_by("lesson_title", "last_batch").alias("lesson_title"),
-                 F.min("course").alias("course"),
-                 F.sum("views").cast("bigint").alias("total_views"),
-                 states.bitmap_finish("users").cast("bigint").alias("unique_users"),
-                 F.min("first_view").alias("first_view"),
-                 F.max("last_view").alias("last_view"))
+    viewers = (state_rows.where(F.col("user_id").isNotNull()).select("lesson_id", "user_id").distinct()
+               .groupBy("lesson_id").agg(F.count(F.lit(1)).alias("unique_users")))
+    lessons = (state_rows.where(F.col("user_id").isNull()).groupBy("lesson_id")
+               .agg(F.max_by("lesson_title", "last_batch").alias("lesson_title"),
+                    F.min("course").alias("course"),
+                    F.sum("views").cast("bigint").alias("total_views"),
+                    F.min("first_view").alias("first_view"),
+                    F.max("last_view").alias("last_view")))
+    return (lessons.join(viewers, "lesson_id", "left")
             .select("lesson_id", "lesson_title", F.col("course.course_id").alias("course_id"),
                     F.col("course.course_title").alias("course_title"), "total_views",
-                    "unique_users", "first_view", "last_view")
+                    F.coalesce("unique_users", F.lit(0)).cast("bigint").alias("unique_users"),
+                    "first_view", "last_view")
             .orderBy("lesson_id"))
 
 
@@ -302,12 +302,6 @@ def inactive_users_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).orderBy(F.desc("registered_courses_count"), "user_id")
 
 
-def round_half_even(col, digits: int = 2):
-    """Round a double half to even at ``digits`` decimals, on the scaled value."""
-    scale = 10 ** digits
-    return F.rint(col * scale) / scale
-
-
 def course_completion(enrollments: DataFrame, learners: DataFrame, courses: DataFrame,
                       lessons: DataFrame, views: DataFrame) -> DataFrame:
     """Per distinct enrollment of known learners and courses: lessons, viewed lessons, rate.
@@ -328,7 +322,7 @@ def course_completion(enrollments: DataFrame, learners: DataFrame, courses: Data
            .withColumn("lessons_viewed", F.coalesce("lessons_viewed", F.lit(0)).cast("bigint"))
            .withColumn("lessons_in_course", F.col("lessons_in_course").cast("bigint")))
     rate = round_half_even(F.try_divide(F.col("lessons_viewed").cast("double"),
-                                        F.col("lessons_in_course").cast("double")))
+                                        F.col("lessons_in_course").cast("double")), 2)
     return out.select("user_id", "user_name", "course_id", "course_title", "lessons_in_course",
                       "lessons_viewed", rate.alias("completion_rate"))
 
@@ -339,3 +333,37 @@ def course_completion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                ("enrollments", "learners", "courses", "lessons", "lesson_views")))
     snap.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).orderBy("course_id", "user_id")
+
+
+def refresh_course_completion(spark: SparkSession, path: str, enrollments: DataFrame, learners: DataFrame, courses: DataFrame,
+                              lessons: DataFrame, views: DataFrame, until: dt.datetime | None = None) -> DataFrame:
+    """Bring the course-completion mart below ``path`` up to the moment ``until`` and return it.
+
+    New are the enrollments and views since the moment that the last run reached.  Only the rows
+    of learners named in them are rebuilt, from all their rows; without new rows the mart stays
+    as it is.  Without ``until`` everything is taken in.
+    """
+    mart, reached = tables.read_current(spark, f"{path}/mart"), tables.read_current(spark, f"{path}/reached")
+    since = reached.first()["until"] if reached else None
+    times = ((enrollments, "enrolled_at"), (views, "load_dttm"))
+    if until is None:
+        ends = [df.agg(F.max(at)).first()[0] for df, at in times]
+        until = max((e for e in ends if e), default=dt.datetime(1970, 1, 1)) + dt.timedelta(microseconds=1)
+    seen = [df.where(F.col(at) < F.lit(until)) for df, at in times]
+    new = [df if since is None else df.where(F.col(at) >= F.lit(since)) for df, (_, at) in zip(seen, times, strict=True)]
+    named = new[0].select("user_id").union(new[1].select("user_id")).distinct()
+    if mart is None or not named.isEmpty():
+        theirs = [df.join(named, "user_id", "left_semi") for df in seen]
+        rebuilt = course_completion(theirs[0], learners.join(named, "user_id", "left_semi"), courses, lessons, theirs[1])
+        merged = rebuilt if mart is None else mart.join(named, "user_id", "left_anti").select(*rebuilt.columns).unionByName(rebuilt)
+        tables.write_version(merged, f"{path}/mart")
+    tables.write_version(spark.createDataFrame([(until,)], "until timestamp_ntz"), f"{path}/reached")
+    return tables.read_current(spark, f"{path}/mart")
+
+
+def course_completion_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mart after a run over the first months and a run over the rest."""
+    path = workspace(spark, "mart_course_completion_incremental")
+    inputs = [table(spark, tables_dir, t) for t in ("enrollments", "learners", "courses", "lessons", "lesson_views")]
+    refresh_course_completion(spark, path, *inputs, until=dt.datetime(2024, 5, 1))
+    return refresh_course_completion(spark, path, *inputs)

@@ -3,15 +3,19 @@ matching and a configurable extract-transform-load run."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.casts import parse_amount
+from martkit.functions.dates import parse_mixed_timestamp
 from martkit.operators.dedup import latest_per_key
 from martkit.operators.ordering import global_row_number
 from martkit.session import table, workspace
+from martkit.sources import tables
 
 ORDER_COLUMNS = ["order_id", "user_id", "status", "amount", "created_at", "updated_at"]
 
@@ -242,3 +246,92 @@ def orders_etl_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = EtlJob(source=lambda s: table(s, tables_dir, "shop_orders").select(*ORDER_COLUMNS),
                  steps=[normalize_status_step, tax_step], mode="upsert")
     return job.run(spark, workspace(spark, "orders_target"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Daily revenue, restated when orders change.
+
+MART_DAILY_REVENUE_SQL = r"""
+WITH o AS (SELECT created_at::DATE AS order_date, amount, lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) AS status
+           FROM shop_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, status DESC NULLS LAST,
+             amount DESC NULLS LAST, created_at DESC NULLS LAST) = 1)
+SELECT order_date, count(*) AS orders, count(*) FILTER (WHERE status = 'paid') AS paid_orders,
+  coalesce(sum(amount) FILTER (WHERE status = 'paid'), 0)::BIGINT AS paid_amount,
+  coalesce(sum(amount) FILTER (WHERE status = 'refund'), 0)::BIGINT AS refund_amount,
+  coalesce(sum(amount) FILTER (WHERE status IN ('paid', 'refund')), 0)::BIGINT AS net_amount
+FROM o GROUP BY order_date
+"""
+
+REVENUE = "orders bigint, paid_orders bigint, paid_amount bigint, refund_amount bigint, net_amount bigint, order_date date"
+
+
+def daily_revenue(latest: DataFrame) -> DataFrame:
+    """Orders and money per day of creation, from one row per order."""
+    status, amount = normalized_status("status"), F.coalesce("amount", F.lit(0))
+    paid, refund = (F.sum(F.when(status == s, amount).otherwise(0)) for s in ("paid", "refund"))
+    return latest.groupBy(F.to_date("created_at").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(status == "paid").alias("paid_orders"),
+        paid.alias("paid_amount"), refund.alias("refund_amount"), (paid + refund).alias("net_amount"))
+
+
+def load_daily_revenue(spark: SparkSession, path: str, feed: DataFrame) -> None:
+    """Take a part of the order feed into the revenue mart below ``path``.
+
+    The latest row of every order is kept beside the mart.  Only the days on which a changed
+    order lay, or lies now, are rewritten; a day that lost its last order is written with
+    ``orders`` 0, which reading leaves out.  Taking in the same rows again changes nothing.
+    """
+    order = ["updated_at", "status", "amount", "created_at"]
+    new = latest_per_key(feed.select("order_id", *order), "order_id", order)
+    known = tables.read_current(spark, f"{path}/orders")
+    merged = new if known is None else latest_per_key(known.unionByName(new), "order_id", order)
+    version = tables.write_version(merged, f"{path}/orders")
+    latest = spark.read.schema(merged.schema).parquet(tables.version_path(f"{path}/orders", version))
+
+    states = latest if known is None else latest.unionByName(known)
+    days = states.join(new.select("order_id"), "order_id", "left_semi").select(F.to_date("created_at").alias("order_date")).distinct()
+    dates = [r.order_date for r in days.collect()]  # one row per day
+    rows = daily_revenue(latest.where(F.to_date("created_at").isin(dates)))
+    rows = spark.createDataFrame([(d,) for d in dates], "order_date date").join(rows, "order_date", "left").fillna(0)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(f"{path}/days"))
+
+
+def read_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(REVENUE).parquet(f"{path}/days").where("orders > 0").select(
+        "order_date", "orders", "paid_orders", "paid_amount", "refund_amount", "net_amount")
+
+
+def mart_daily_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the order feed in three parts, by time of update, and read the mart."""
+    path, feed = workspace(spark, "mart_daily_revenue"), table(spark, tables_dir, "shop_orders")
+    spring, summer = (F.lit(dt.datetime(2024, month, 1)) for month in (3, 6))
+    at = F.col("updated_at")
+    for part in (at < spring, (at >= spring) & (at < summer), at >= summer):
+        load_daily_revenue(spark, path, feed.where(part))
+    return read_daily_revenue(spark, path)
+
+
+# ---------------------------------------------------------------------------------------------
+# A partner's order export: times and amounts as text in mixed forms.
+
+def read_partner_orders(lines: DataFrame) -> DataFrame:
+    """Add exact ``ordered_at`` (UTC) and ``amount`` to the export's texts, and ``error``.
+
+    A row whose time (``invalid_ordered_at``) or amount (``invalid_amount``) cannot be read has
+    neither value.
+    """
+    at, amount = parse_mixed_timestamp("ordered_at_text"), parse_amount("amount_text")
+    error = F.when(at.isNull(), "invalid_ordered_at").when(amount.isNull(), "invalid_amount")
+    return (lines.select("order_id", "ordered_at_text", "amount_text", error.alias("error"), at.alias("ordered_at"), amount.alias("amount"))
+            .select("order_id", "ordered_at_text", "amount_text",
+                    *[F.when(F.col("error").isNull(), F.col(c)).alias(c) for c in ("ordered_at", "amount")], "error"))
+
+
+def import_partner_orders(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
+    """Read the export once, write its clean and its quarantined rows, and return all of them."""
+    read = read_partner_orders(lines)
+    read.write.parquet(f"{path}/read")
+    read = spark.read.schema(read.schema).parquet(f"{path}/read")
+    read.where("error is null").select("order_id", "ordered_at", "amount").write.parquet(f"{path}/clean")
+    read.where("error is not null").select("order_id", "ordered_at_text", "amount_text", "error").write.parquet(f"{path}/quarantine")
+    return read

@@ -9,6 +9,8 @@ Aggregations happen before joins, and windows are partitioned only by small deri
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -467,3 +469,66 @@ def moving_lesson_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select("view_id", "lesson_id", "view_date").distinct()
              .groupBy("lesson_id", "view_date").agg(F.count(F.lit(1)).alias("total_views")))
     return moving_window(daily, "lesson_id", "view_date", "total_views", 7)
+
+
+COURSE_DROPOFF_SQL = """
+WITH l AS (SELECT course_id, lesson_id, row_number() OVER (PARTITION BY course_id ORDER BY position, lesson_id) AS lesson_no
+           FROM lessons WHERE course_id IS NOT NULL),
+v AS (SELECT DISTINCT l.course_id, l.lesson_no, v.user_id FROM lesson_views v JOIN l ON l.lesson_id = v.lesson_id),
+f AS (SELECT course_id, user_id, max(lesson_no) AS furthest FROM v GROUP BY course_id, user_id)
+SELECT l.course_id, l.lesson_no::INT AS lesson_no, l.lesson_id,
+  (SELECT count(*) FROM v WHERE v.course_id = l.course_id AND v.lesson_no = l.lesson_no) AS viewers,
+  (SELECT count(*) FROM f WHERE f.course_id = l.course_id AND f.furthest >= l.lesson_no) AS reached,
+  (SELECT count(*) FROM f WHERE f.course_id = l.course_id AND f.furthest = l.lesson_no) AS stopped
+FROM l
+"""
+
+#: Columns that name a row of a dimension: table, column, dimension.
+REFERENCES = (
+    ("lessons", "course_id", "courses"), ("enrollments", "course_id", "courses"), ("lesson_views", "course_id", "courses"),
+    ("lesson_views", "lesson_id", "lessons"), ("enrollments", "user_id", "learners"), ("lesson_views", "user_id", "learners"),
+    ("shop_orders", "user_id", "learners"), ("activity_log", "user_id", "learners"))
+
+MISSING_DIMENSION_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS missing_id, count(*) AS row_count FROM {t} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM {d}) GROUP BY {c}" for t, c, d in REFERENCES)
+
+
+def course_dropoff(lessons: DataFrame, views: DataFrame) -> DataFrame:
+    """Per lesson in course order: who viewed it, who got that far, and who went no further.
+
+    A learner's furthest lesson is the last one in course order that they viewed at any time.
+    Views are folded to one row per lesson and learner first; windows run over lessons only.
+    """
+    in_order = Window.partitionBy("course_id").orderBy("position", "lesson_id")
+    catalogue = (lessons.where(F.col("course_id").isNotNull())
+                 .select("course_id", F.row_number().over(in_order).alias("lesson_no"), "lesson_id"))
+    pairs = views.select("lesson_id", "user_id").distinct().join(catalogue, "lesson_id")
+    viewers = pairs.groupBy("lesson_id").agg(F.count("user_id").alias("viewers"))
+    furthest = pairs.groupBy("course_id", "user_id").agg(F.max("lesson_no").alias("lesson_no"))
+    stopped = furthest.groupBy("course_id", "lesson_no").agg(F.count(F.lit(1)).alias("stopped"))
+    onwards = Window.partitionBy("course_id").orderBy(F.desc("lesson_no"))
+    return (catalogue.join(viewers, "lesson_id", "left").join(stopped, ["course_id", "lesson_no"], "left")
+            .fillna(0, ["viewers", "stopped"])
+            .select("course_id", "lesson_no", "lesson_id", "viewers", F.sum("stopped").over(onwards).alias("reached"), "stopped"))
+
+
+def course_dropoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return course_dropoff(table(spark, tables_dir, "lessons"), table(spark, tables_dir, "lesson_views"))
+
+
+def missing_dimension_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Ids that a table names but its dimension lacks, with the number of rows naming them.
+
+    Rows are counted per id before the lookup, so a popular id is one row of the join.
+    """
+    def missing(name: str, column: str, dimension: str) -> DataFrame:
+        named = tables[name].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
+        return named.join(tables[dimension], column, "left_anti").select(
+            F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias("missing_id"), "row_count")
+
+    return reduce(DataFrame.unionByName, [missing(*r) for r in REFERENCES])
+
+
+def missing_dimension_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return missing_dimension_keys({name: table(spark, tables_dir, name) for r in REFERENCES for name in (r[0], r[2])})

@@ -223,14 +223,16 @@ def users_layer_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_users_clean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the typed clean table and the quarantine table; return all staged rows."""
+    """Write the typed clean table and the quarantine table; return all staged rows.
+
+    Rows are flagged once: both tables are written from the staged rows as stored.
+    """
     out = workspace(spark, "stage_users")
-    staged = stage_users(validate_user_flags(table(spark, tables_dir, "users_raw"))).persist()
-    try:
-        clean_users(staged).write.mode("overwrite").parquet(f"{out}/stage_users_clean")
-        quarantined_users(staged).write.mode("overwrite").parquet(f"{out}/stage_users_quarantine")
-    finally:
-        staged.unpersist()
+    staged = stage_users(validate_user_flags(table(spark, tables_dir, "users_raw")))
+    staged.write.parquet(f"{out}/stage_users")
+    staged = spark.read.schema(staged.schema).parquet(f"{out}/stage_users")
+    clean_users(staged).write.parquet(f"{out}/stage_users_clean")
+    quarantined_users(staged).write.parquet(f"{out}/stage_users_quarantine")
     return staged
 
 
@@ -244,16 +246,19 @@ def stage_users_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LAYERS = ("raw", "stage", "core", "mart")
 
+CORE_USERS = ("user_id int, name string, age int, email string, registration_date date, load_dttm timestamp_ntz, "
+              "source_system string, batch_id int")
+
 
 def run_users_flow(spark: SparkSession, root: str, landed: DataFrame,
                    batch_ids: Sequence[int]) -> DataFrame:
     """Load the given batches of landed users through every layer and return the core table.
 
     Each run lands the batches into ``raw`` (replacing those batch partitions), flags them
-    once, writes the typed clean rows and the quarantine rows to ``stage`` (again by batch),
-    and writes a new version of ``core`` holding the latest clean row per user over the
-    previous core and the new clean rows.  Rerunning a batch rewrites the same partitions and
-    leaves ``core`` unchanged.
+    once, writes the typed clean rows and the quarantine rows to ``stage`` (again by batch), and
+    updates ``core``: one partition per batch with the latest clean row of each user in it, and a
+    new version of the whole dimension.  Rerunning a batch rewrites the same partitions and
+    leaves the dimension unchanged; readers of an earlier version are not disturbed.
     """
     for layer in LAYERS:
         tables.ensure_folder(spark, f"{root}/{layer}")
@@ -273,22 +278,23 @@ def run_users_flow(spark: SparkSession, root: str, landed: DataFrame,
         staged.unpersist()
     new_clean = (spark.read.schema(clean_users(staged).schema).parquet(f"{root}/stage/users_clean")
                  .where(F.col("batch_id").isin(list(batch_ids))))
-    core_path = f"{root}/core/dim_users"
-    current = tables.read_current(spark, core_path)
-    merged = latest_users(new_clean if current is None else current.unionByName(new_clean))
-    v = tables.write_version(merged, core_path)
-    return spark.read.schema(merged.schema).parquet(tables.version_path(core_path, v))
+    latest = latest_per_key(new_clean, ["batch_id", "user_id"], USER_ORDER).select(*new_clean.columns)
+    by_batch(latest, f"{root}/core/dim_users_updates")
+    version = tables.write_version(core_users(spark, root), f"{root}/core/dim_users")
+    return spark.read.schema(CORE_USERS).parquet(tables.version_path(f"{root}/core/dim_users", version)).select(*latest_users(latest).columns)
+
+
+def core_users(spark: SparkSession, root: str, last_batch: int | None = None) -> DataFrame:
+    """The core user dimension, now or as it was after ``last_batch``: the latest row per user."""
+    updates = spark.read.schema(CORE_USERS).parquet(f"{root}/core/dim_users_updates")
+    return latest_users(updates if last_batch is None else updates.where(F.col("batch_id") <= last_batch))
 
 
 def users_warehouse_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the flow over every landed batch in two runs (earlier half, then the rest) and
-    return the final core dimension."""
+    """Load every landed batch and return the core dimension after the last one."""
     landed = table(spark, tables_dir, "users_raw")
     ids = sorted(r["batch_id"] for r in landed.select("batch_id").distinct().collect())
-    root = workspace(spark, "users_warehouse")
-    half = len(ids) // 2
-    run_users_flow(spark, root, landed, ids[:half])
-    return run_users_flow(spark, root, landed, ids[half:])
+    return run_users_flow(spark, workspace(spark, "users_warehouse"), landed, ids)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -460,17 +466,20 @@ def write_bucketed(df: DataFrame, path: str, name: str, key: str, sort: Sequence
                    buckets: int) -> DataFrame:
     """Write ``df`` as a table bucketed by ``key`` and sorted within files by ``sort``.
 
-    Joins and aggregations on ``key`` over the table need no shuffle.
+    Joins and aggregations on ``key`` over the table need no shuffle.  Rows are dealt by bucket
+    before the write, in up to eight slices each, so that a hot key is written by several tasks
+    and the number of files doesn't grow with the number of tasks.
     """
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(*sort)
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    dealt = df.repartition(buckets * 8, bucket, F.pmod(F.xxhash64(*df.columns), F.lit(8)))
+    (dealt.write.mode("overwrite").bucketBy(buckets, key).sortBy(*sort)
      .option("path", path).saveAsTable(name))
     return df.sparkSession.table(name)
 
 
-def views_table_layout_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def views_table_layout_job(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
     path = workspace(spark, "fact_views_by_lesson")
     name = "fact_views_by_lesson_" + path.rsplit("-", 1)[-1]
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return write_bucketed(table(spark, tables_dir, "lesson_views"), path, name, "lesson_id",
                           ["lesson_id", "viewed_at"], buckets).select(*FACT_COLUMNS)
 
@@ -490,13 +499,14 @@ def refresh_partitions(spark: SparkSession, mart_path: str, views: DataFrame,
     fresh = (views.where(F.col("view_date").isin(wanted))
              .select("view_id", "lesson_id", "view_date").distinct()
              .groupBy("lesson_id", "view_date").agg(F.count(F.lit(1)).alias("total_views")))
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (tables.clustered_for(fresh, ["view_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("view_date").parquet(mart_path))
     present = {r["view_date"] for r in fresh.select("view_date").distinct().collect()}
     empty = spark.createDataFrame([], "lesson_id bigint, total_views bigint")
     for d in wanted:
-        if d not in present:
-            empty.write.mode("overwrite").parquet(f"{mart_path}/view_date={d.isoformat()}")
+        folder = f"{mart_path}/view_date={d.isoformat()}"
+        if d not in present and tables.exists(spark, folder):
+            empty.write.mode("overwrite").parquet(folder)
 
 
 def load_lesson_stats(spark: SparkSession, path: str, views: DataFrame, load_id: str) -> None:

@@ -8,8 +8,11 @@ transport is a function passed in, which keeps the job testable without a networ
 from __future__ import annotations
 
 import datetime as _dt
+import json as json_text
+import re
 from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,3 +103,58 @@ def orders_from_pages(pages: DataFrame) -> DataFrame:
                         integral(o, "$.user_id").alias("user_id"),
                         F.try_variant_get(o, "$.status", "string").alias("status"),
                         integral(o, "$.amount").alias("amount"))
+
+
+SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+DECODER = json_text.JSONDecoder(parse_constant=_no_number)
+
+
+def _members(text: str, at: int) -> Iterator[tuple[str | None, int, int]]:
+    """Key (null in an array), start and end of each value in the JSON array or object at ``at``."""
+    close = {"[": "]", "{": "}"}[text[at]]
+    at = SPACE.match(text, at + 1).end()
+    while text[at] != close:
+        key = None
+        if close == "}":
+            key, at = DECODER.raw_decode(text, at)
+            at = SPACE.match(text, SPACE.match(text, at).end() + 1).end()  # past the colon
+        end = DECODER.raw_decode(text, at)[1]
+        yield key, at, end
+        at = SPACE.match(text, end).end()
+        if text[at] == ",":
+            at = SPACE.match(text, at + 1).end()
+
+
+def element_texts(body: str | None, key: str = "orders") -> list[str] | None:
+    """The elements of a JSON array, or of the array under ``key`` of an object, as they are written.
+
+    Null for a body that is not one valid JSON value, or has no such array.  Of a repeated key
+    the last value counts.
+    """
+    try:
+        whole = DECODER.decode(body or "")
+    except (ValueError, RecursionError):
+        return None
+    at = SPACE.match(body).end()
+    if isinstance(whole, dict) and isinstance(whole.get(key), list):
+        at = [start for name, start, _ in _members(body, at) if name == key][-1]
+    elif not isinstance(whole, list):
+        return None
+    return [body[start:end] for _, start, end in _members(body, at)]
+
+
+def page_elements(pages: DataFrame) -> DataFrame:
+    """Fetched pages with ``elements``: raw texts of a successful fetch, null for any other."""
+
+    @F.arrow_udf("array<string>")
+    def split(bodies: pa.Array) -> pa.Array:
+        return pa.array([element_texts(b) for b in bodies.to_pylist()], pa.list_(pa.string()))
+
+    good = F.when(F.col("http_status") == 200, F.col("body"))
+    return pages.select("endpoint", "page", "fetched_at", "http_status", split(good).alias("elements"))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from martkit.functions import casts, hashing, json, validation
+from martkit.functions import casts, dates, hashing, json, validation
 from martkit.functions.dates import months_between_boundaries, parse_mixed_date, week_start_sunday
 from martkit.plans import quality
 
@@ -156,3 +156,24 @@ def test_text_after_a_json_value_or_a_date_without_a_time(spark):
                                   (' [1] ', "2024-01-01T10:30:00Z")], "j string, d string")
     got = rows.select(json.parse("j").isNotNull().alias("j"), parse_mixed_date("d").cast("string").alias("d")).collect()
     assert [tuple(r) for r in got] == [(False, None), (True, None), (True, "2024-01-01")]
+
+
+def test_mixed_timestamps_and_amounts(spark):
+    """Made-up texts in the layouts that partners use, and some that name no time or number."""
+    t = dt.datetime
+    times = {"2024-03-05 14:07:09": t(2024, 3, 5, 14, 7, 9), " 2024-03-05T14:07:09.123456Z\n": t(2024, 3, 5, 14, 7, 9, 123456),
+             "2024-03-05T01:07:09+03:00": t(2024, 3, 4, 22, 7, 9), "2024-03-05T14:07:09-0330": t(2024, 3, 5, 17, 37, 9),
+             "05.03.2024 14:07": t(2024, 3, 5, 14, 7), "1709647629": t(2024, 3, 5, 14, 7, 9), "2024-02-30 00:00:00": None,
+             "2024-03-05T": None, "2024-03-05 25:00:00": None, "30.02.2024 10:00": None, "2024-03-05 14:07:09 x": None, "": None}
+    df = spark.createDataFrame([(x,) for x in [*times, None]], "s string")
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            assert {r.s: r.v for r in df.select("s", dates.parse_mixed_timestamp("s").alias("v")).collect()} == times | {None: None}
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    amounts = {"-1234.50": "-1234.50", "-1 234,50": "-1234.50", "0,07": "0.07", "12": "12.00", "1 234 567.8": "1234567.80",
+               "1 23": None, "1,234": None, "": None, "x": None, "123456789012345678.99": "123456789012345678.99"}
+    df = spark.createDataFrame([(x,) for x in [*amounts, None]], "s string")
+    got = {r.s: r.v and str(r.v) for r in df.select("s", casts.parse_amount("s").alias("v")).collect()}
+    assert got == amounts | {None: None}

@@ -4,6 +4,7 @@ REST page handling and the source dispatcher."""
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import json
 import os
@@ -297,3 +298,23 @@ def test_read_lines_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == list(enumerate(lines, start=1))
+
+
+def test_array_elements_keep_their_text():
+    assert rest.element_texts('[{"id": 1.0}, "a"]') == ['{"id": 1.0}', '"a"']
+    assert rest.element_texts(' { "page" : 1 , "orders" : [ 1e2 ,null, {"a":1,"a":2} , "\\u00e9" ] } ') == ["1e2", "null", '{"a":1,"a":2}', '"\\u00e9"']
+    assert rest.element_texts('{"orders": [1], "orders": [2, [3 , 4]]}') == ["2", "[3 , 4]"]
+    assert rest.element_texts("[]") == []
+    for body in (None, "", "[1] x", "[1,]", "[NaN]", '{"orders": {}}', "7", '{"a": [1]}', "[" * 100_000):
+        assert rest.element_texts(body) is None
+
+
+def test_landing_api_elements_again_adds_nothing(spark, tmp_path):
+    # Made-up fetches: a good one, a failed one and a body with trailing text.
+    at = dt.datetime(2024, 1, 1)
+    pages = spark.createDataFrame([("e", 1, at, 200, '[1, "x"]'), ("e", 2, at, 500, "[1]"), ("e", 3, at, 200, "[1] x")], rest.PAGE_SCHEMA)
+    for _ in range(2):
+        jobs.append_api_elements(spark, str(tmp_path), pages)
+        got = spark.read.parquet(f"{tmp_path}/elements").orderBy("element_no").collect()
+        assert [tuple(r) for r in got] == [("e", 1, at, 1, "1"), ("e", 1, at, 2, '"x"')]
+    assert {r.page for r in spark.read.json(f"{tmp_path}/failed_fetches").collect()} == {2, 3}

@@ -2,36 +2,16 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import functions as F
 
 from martkit.functions import scalar
 from martkit.operators.stages import chain, python_stage
 
 
-def test_unsigned_and_decimal_casts(spark):
+def test_unsigned_casts(spark):
     df = spark.createDataFrame([("255",), ("256",), ("-1",), ("x",), ("4294967295",)], "s string")
     got = [tuple(r) for r in df.select(scalar.to_unsigned("s", 8), scalar.to_unsigned("s", 32)).collect()]
     assert got == [(255, 255), (None, 256), (None, None), (None, None), (None, 4294967295)]
-    df = spark.createDataFrame([(1.239,), (-1.239,)], "x double")
-    got = [float(r[0]) for r in df.select(scalar.to_decimal_truncated("x", 9, 2)).collect()]
-    assert got == [1.23, -1.23]
-
-
-def test_dates(spark):
-    df = spark.createDataFrame([(dt.datetime(2024, 1, 31, 23, 0), dt.datetime(2024, 2, 1, 1, 0))],
-                               "a timestamp_ntz, b timestamp_ntz")
-    r = df.select(scalar.date_diff_boundaries("month", "a", "b").alias("m"),
-                  scalar.date_diff_boundaries("day", "a", "b").alias("d"),
-                  scalar.date_diff_boundaries("hour", "a", "b").alias("h"),
-                  scalar.start_of_week_sunday("a").alias("w")).first()
-    assert (r.m, r.d, r.h, r.w) == (1, 1, 2, dt.date(2024, 1, 28))
-    texts = spark.createDataFrame([("2024-01-15T10:11:12",), ("15.01.2024",), ("1705313472",),
-                                   ("nonsense",)], "s string")
-    got = [r[0] for r in texts.select(scalar.parse_timestamp_best_effort("s")).collect()]
-    assert got[:2] == [dt.datetime(2024, 1, 15, 10, 11, 12), dt.datetime(2024, 1, 15)]
-    assert got[2] == dt.datetime(2024, 1, 15, 10, 11, 12) and got[3] is None
 
 
 def test_strings_and_regex(spark):
@@ -45,13 +25,10 @@ def test_strings_and_regex(spark):
                                                      ["a", "b", "a", "b"])
 
 
-def test_rounding_arrays_and_aggregates(spark):
+def test_rounding_and_aggregates(spark):
     df = spark.createDataFrame([(0.125, 23 / 40)], "a double, b double")
     r = df.select(scalar.round_half_even("a", 2), scalar.round_half_even("b", 2)).first()
     assert tuple(r) == (0.12, 0.57)
-    arr = spark.createDataFrame([([1, 5, 3],)], "a array<int>")
-    r = arr.select(scalar.has("a", 7), scalar.array_first("a", lambda x: x > 2)).first()
-    assert tuple(r) == (False, 5)
     rows = spark.createDataFrame([(1, None, 9), (1, "x", 5), (1, "y", 1)], "k int, v string, t int")
     r = rows.groupBy("k").agg(scalar.arg_max_skip_null("v", "t").alias("mx"),
                               scalar.arg_min_skip_null("v", "t").alias("mn")).first()

@@ -9,7 +9,8 @@ import os
 from pyspark.sql import functions as F
 
 from martkit.operators.dedup import first_delivery
-from martkit.plans import marts, warehouse
+from martkit.plans import learners, marts, orders, warehouse
+from martkit.session import table
 from martkit.sources import tables
 from tests.conftest import data_dir
 
@@ -171,3 +172,62 @@ def test_users_flow_rerun_changes_nothing(spark, tmp_path):
     assert rows(first) == rows(again) == rows(direct)
     for layer in ("raw", "stage", "core", "mart"):
         assert os.path.isdir(os.path.join(root, layer))
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_core_users_after_each_batch(spark, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_dir(), "odd", "users_raw.parquet"))
+    ids = sorted(r.batch_id for r in raw.select("batch_id").distinct().collect())
+    warehouse.run_users_flow(spark, str(tmp_path), raw, ids)
+    for last in (ids[0], ids[len(ids) // 2], ids[-1]):
+        so_far = warehouse.stage_users(warehouse.validate_user_flags(raw.where(F.col("batch_id") <= last)))
+        assert rows_of(warehouse.core_users(spark, str(tmp_path), last)) == rows_of(warehouse.latest_users(warehouse.clean_users(so_far)))
+
+
+def test_states_are_no_more_than_lessons_and_users(spark):
+    views = spark.createDataFrame([(n, n * 1_000_003, n % 3, 1, T(2024, 1, 1), 0) for n in range(300)],
+                                  "view_id bigint, user_id bigint, lesson_id bigint, course_id bigint, viewed_at timestamp_ntz, batch_id int")
+    assert marts.lesson_stat_states(views).count() == 300
+    titles = [spark.createDataFrame([], f"{key} bigint, title string") for key in ("lesson_id", "course_id")]
+    states = marts.popularity_states(views, *titles)
+    assert states.count() == 303
+    assert {(r.total_views, r.unique_users) for r in marts.read_popularity(states).collect()} == {(100, 100)}
+
+
+def test_completion_mart_for_any_runs(spark, tmp_path):
+    folder = os.path.join(data_dir(), "sf0.001")
+    inputs = [table(spark, folder, t) for t in ("enrollments", "learners", "courses", "lessons", "lesson_views")]
+    whole = rows_of(marts.course_completion(*inputs))
+    for n, runs in enumerate([[T(2020, 1, 1)], [T(2030, 1, 1)], [T(2024, 2, 1), T(2024, 4, 1)]]):
+        for until in [*runs, None]:
+            got = marts.refresh_course_completion(spark, str(tmp_path / str(n)), *inputs, until=until)
+        assert rows_of(got) == whole
+    version = tables.current_version(spark, str(tmp_path / "0" / "mart"))
+    marts.refresh_course_completion(spark, str(tmp_path / "0"), *inputs)
+    assert tables.current_version(spark, str(tmp_path / "0" / "mart")) == version
+
+
+def test_revenue_moves_with_its_orders(spark, tmp_path):
+    """Made-up order that changes its day, its state and its amount from load to load."""
+    schema = "order_id bigint, status string, amount bigint, created_at timestamp_ntz, updated_at timestamp_ntz"
+    loads = [[(1, " Paid ", 10, T(2024, 1, 1), T(2024, 1, 1)), (2, "new", None, T(2024, 1, 2), T(2024, 1, 2))],
+             [(1, "refund", -10, T(2024, 1, 3), T(2024, 1, 4))], []]
+    for load in loads:
+        orders.load_daily_revenue(spark, str(tmp_path), spark.createDataFrame(load, schema))
+    assert rows_of(orders.read_daily_revenue(spark, str(tmp_path))) == [
+        (dt.date(2024, 1, 2), 1, 0, 0, 0, 0), (dt.date(2024, 1, 3), 1, 0, 0, -10, -10)]
+
+
+def test_erasing_again_erases_nothing(spark, tmp_path):
+    folder = os.path.join(data_dir(), "odd")
+    names = ("learners", "users_raw", "learner_changes")
+    before = {t: table(spark, folder, t) for t in names}
+    gone = learners.deleted_learners(before["learner_changes"])
+    first = learners.erase_learners(spark, str(tmp_path), before, gone).collect()
+    after = {t: tables.read_current(spark, f"{tmp_path}/{t}") for t in names}
+    again = learners.erase_learners(spark, str(tmp_path), after, gone).collect()
+    assert sum(r.erased_rows for r in first) > 0
+    assert [(r.table_name, r.kept_rows, 0) for r in first] == [tuple(r) for r in again]
