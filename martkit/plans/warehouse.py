@@ -246,8 +246,8 @@ def stage_users_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 LAYERS = ("raw", "stage", "core", "mart")
 
-CORE_USERS = ("user_id int, name string, age int, email string, registration_date date, load_dttm timestamp_ntz, "
-              "source_system string, batch_id int")
+CLEAN_USERS = ("user_id int, name string, age int, email string, registration_date date, load_dttm timestamp_ntz, "
+               "source_system string, batch_id int")
 
 
 def run_users_flow(spark: SparkSession, root: str, landed: DataFrame,
@@ -256,9 +256,9 @@ def run_users_flow(spark: SparkSession, root: str, landed: DataFrame,
 
     Each run lands the batches into ``raw`` (replacing those batch partitions), flags them
     once, writes the typed clean rows and the quarantine rows to ``stage`` (again by batch), and
-    updates ``core``: one partition per batch with the latest clean row of each user in it, and a
-    new version of the whole dimension.  Rerunning a batch rewrites the same partitions and
-    leaves the dimension unchanged; readers of an earlier version are not disturbed.
+    writes a new version of ``core`` holding the latest clean row per user over the previous
+    core and the new clean rows.  Rerunning a batch rewrites the same partitions and leaves
+    ``core`` unchanged.  :func:`users_after` gives the dimension as of any batch.
     """
     for layer in LAYERS:
         tables.ensure_folder(spark, f"{root}/{layer}")
@@ -278,16 +278,17 @@ def run_users_flow(spark: SparkSession, root: str, landed: DataFrame,
         staged.unpersist()
     new_clean = (spark.read.schema(clean_users(staged).schema).parquet(f"{root}/stage/users_clean")
                  .where(F.col("batch_id").isin(list(batch_ids))))
-    latest = latest_per_key(new_clean, ["batch_id", "user_id"], USER_ORDER).select(*new_clean.columns)
-    by_batch(latest, f"{root}/core/dim_users_updates")
-    version = tables.write_version(core_users(spark, root), f"{root}/core/dim_users")
-    return spark.read.schema(CORE_USERS).parquet(tables.version_path(f"{root}/core/dim_users", version)).select(*latest_users(latest).columns)
+    core_path = f"{root}/core/dim_users"
+    current = tables.read_current(spark, core_path)
+    merged = latest_users(new_clean if current is None else current.unionByName(new_clean))
+    version = tables.write_version(merged, core_path)
+    return spark.read.schema(merged.schema).parquet(tables.version_path(core_path, version))
 
 
-def core_users(spark: SparkSession, root: str, last_batch: int | None = None) -> DataFrame:
-    """The core user dimension, now or as it was after ``last_batch``: the latest row per user."""
-    updates = spark.read.schema(CORE_USERS).parquet(f"{root}/core/dim_users_updates")
-    return latest_users(updates if last_batch is None else updates.where(F.col("batch_id") <= last_batch))
+def users_after(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The user dimension as it was after a batch, from the clean rows staged up to then."""
+    staged = spark.read.schema(CLEAN_USERS).parquet(f"{root}/stage/users_clean")
+    return latest_users(staged.where(F.col("batch_id") <= batch_id))
 
 
 def users_warehouse_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,7 +472,7 @@ def write_bucketed(df: DataFrame, path: str, name: str, key: str, sort: Sequence
     and the number of files doesn't grow with the number of tasks.
     """
     bucket = F.pmod(F.hash(key), F.lit(buckets))
-    dealt = df.repartition(buckets * 8, bucket, F.pmod(F.xxhash64(*df.columns), F.lit(8)))
+    dealt = df.repartition(bucket, F.pmod(F.xxhash64(*df.columns), F.lit(8)))
     (dealt.write.mode("overwrite").bucketBy(buckets, key).sortBy(*sort)
      .option("path", path).saveAsTable(name))
     return df.sparkSession.table(name)

@@ -184,7 +184,7 @@ def test_core_users_after_each_batch(spark, tmp_path):
     warehouse.run_users_flow(spark, str(tmp_path), raw, ids)
     for last in (ids[0], ids[len(ids) // 2], ids[-1]):
         so_far = warehouse.stage_users(warehouse.validate_user_flags(raw.where(F.col("batch_id") <= last)))
-        assert rows_of(warehouse.core_users(spark, str(tmp_path), last)) == rows_of(warehouse.latest_users(warehouse.clean_users(so_far)))
+        assert rows_of(warehouse.users_after(spark, str(tmp_path), last)) == rows_of(warehouse.latest_users(warehouse.clean_users(so_far)))
 
 
 def test_states_are_no_more_than_lessons_and_users(spark):
