@@ -9,7 +9,10 @@ The places of all pages of a host are merged into one tree.  A place whose text
 most pages is part of the template: its content has little importance.  Plain paragraphs and
 headings also share the importance of the element around them, which is high if its make-up
 differs from page to page, as that of an article does.  Blocks in places of low importance are
-removed from every page, but never all blocks of a page.
+removed from every page, but never all blocks of a page, and never plain ones of a marked article.
+
+Copies would make an article look like a template, so pages of a host that differ at most in
+their headings count as one page in the tree.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "small span strike strong sub sup time tt u var wbr br img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Elements and ARIA roles that never hold a page's main text.
 OTHER_TAGS = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object option script select style "
@@ -77,6 +81,7 @@ class _Reader(HTMLParser):
         self.open: list[tuple[str, int, bool, bool, bool]] = []  # tag, place, plain, left out, in the article
         self.text: list[str] = []
         self.blocks: list[tuple[int, int, bool, bool, str]] = []  # place, place around it, plain, in the article, text
+        self.headings: set[int] = set()  # places
         self.makeup: dict[int, list[str]] = {}
 
     def end_block(self) -> None:
@@ -117,6 +122,8 @@ class _Reader(HTMLParser):
             label = ".".join([tag, *sorted((got.get("class") or "").split())])
             self.makeup.setdefault(place, []).append(label)
             place, plain = _number(f"{place}/{label}"), "." not in label
+            if tag in HEADINGS:
+                self.headings.add(place)
         self.open.append((tag, place, plain, left_out, in_main))
 
     def handle_endtag(self, tag: str) -> None:
@@ -132,32 +139,42 @@ class _Reader(HTMLParser):
             self.text.append(data)
 
 
-def page_blocks(html: str | None) -> tuple[list[dict], list[dict]]:
-    """The candidate blocks of a page, and the make-up of the elements around them."""
+def page_blocks(html: str | None) -> dict:
+    """The candidate blocks of a page, and the make-up of the elements around them.
+
+    ``marked`` says whether they are those of a marked article.  ``body`` is a number for their
+    places and texts without the headings.
+    """
     reader = _Reader()
     reader.feed(OPEN_TAIL.sub("", html or ""))
     reader.close()
     reader.end_block()
     blocks = [b for b in reader.blocks if b[3]] or reader.blocks
+    body = "\n".join(f"{place} {text}" for place, _, _, _, text in blocks if place not in reader.headings)
     makeup = {around: _number("|".join(reader.makeup.get(around, []))) for around in {b[1] for b in blocks}}
-    return ([{"place": place, "around": around, "plain": plain, "text": text} for place, around, plain, _, text in blocks],
-            [{"around": around, "makeup": m} for around, m in makeup.items()])
+    return {"blocks": [{"place": place, "around": around, "plain": plain, "text": text} for place, around, plain, _, text in blocks],
+            "makeups": [{"around": around, "makeup": m} for around, m in makeup.items()],
+            "marked": any(b[3] for b in blocks), "body": _number(body)}
 
 
 def low_importance(read: DataFrame, least_pages: int = 5, threshold: float = 0.2) -> DataFrame:
     """``(host, places)``: the places of low importance in each host's style tree.
 
-    ``read`` has ``host``, ``blocks`` and ``makeups``.  Only places around which at least
-    ``least_pages`` pages have an element are judged.
+    ``read`` has ``host``, ``blocks``, ``makeups`` and ``body``; pages of a host with the same
+    ``body`` count once.  Only places around which at least ``least_pages`` pages have an element
+    are judged.
     """
+    texts = F.array_distinct(F.transform("blocks", lambda b: F.struct(
+        b["place"].alias("place"), b["around"].alias("around"), b["plain"].alias("plain"), F.xxhash64(b["text"]).alias("text"))))
+    read = saved(read.select("host", "body", F.struct("makeups", texts.alias("texts")).alias("page"))
+                 .groupBy("host", "body").agg(F.min("page").alias("page")).select("host", "page.*"), "distinct-pages")
     styles = read.select("host", F.explode("makeups").alias("m")).groupBy("host", "m.around", "m.makeup").agg(F.count("*").alias("n"))
     elements = styles.groupBy("host", "around").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
     elements = elements.where(F.col("pages") >= least_pages).select(
         "host", "around", "pages", (1 - F.col("nlogn") / F.col("pages") / F.log("pages")).alias("variety"))
-    seen = read.select("host", F.explode(F.array_distinct(F.transform("blocks", lambda b: F.struct(
-        b["place"].alias("place"), b["around"].alias("around"), b["plain"].alias("plain"), F.xxhash64(b["text"]).alias("text"))))).alias("b"))
-    texts = seen.groupBy("host", "b.place", "b.around", "b.plain", "b.text").agg(F.count("*").alias("n"))
-    places = texts.groupBy("host", "place", "around", "plain").agg(F.avg(F.log("n")).alias("repeats"))
+    seen = read.select("host", F.explode("texts").alias("b"))
+    counted = seen.groupBy("host", "b.place", "b.around", "b.plain", "b.text").agg(F.count("*").alias("n"))
+    places = counted.groupBy("host", "place", "around", "plain").agg(F.avg(F.log("n")).alias("repeats"))
     content = 1 - F.col("repeats") / F.log("pages")
     importance = F.when(F.col("plain"), F.greatest(content, F.col("variety"))).otherwise(content)
     low = places.join(elements, ["host", "around"]).where(importance < threshold)
@@ -172,19 +189,19 @@ def main_texts(pages: DataFrame, url: str = "url", html: str = "html", **options
     site.  Repeated pages count once each; an empty table stays empty.
     """
 
-    @F.arrow_udf(f"struct<blocks: {BLOCKS}, makeups: array<struct<around: bigint, makeup: bigint>>>")
+    @F.arrow_udf(f"struct<blocks: {BLOCKS}, makeups: array<struct<around: bigint, makeup: bigint>>, marked: boolean, body: bigint>")
     def read(pages: pa.Array) -> pa.Array:
         found = [page_blocks(p) for p in pages.to_pylist()]
         block = pa.struct([("place", pa.int64()), ("around", pa.int64()), ("plain", pa.bool_()), ("text", pa.string())])
         makeup = pa.struct([("around", pa.int64()), ("makeup", pa.int64())])
-        return pa.StructArray.from_arrays([pa.array([b for b, _ in found], pa.list_(block)), pa.array([m for _, m in found], pa.list_(makeup))],
-                                          ["blocks", "makeups"])
+        types = {"blocks": pa.list_(block), "makeups": pa.list_(makeup), "marked": pa.bool_(), "body": pa.int64()}
+        return pa.StructArray.from_arrays([pa.array([f[name] for f in found], kind) for name, kind in types.items()], list(types))
 
     kept = [c for c in pages.columns if c not in (html, "text")]
     parsed = pages.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("page"), host(url).alias("host"), read(F.col(html)).alias("read"))
     parsed = saved(parsed.select("page", "host", "read.*"), "page-blocks")
     low = saved(low_importance(parsed, **options), "low-importance")
-    important = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("places", b["place"]), F.lit(False)))
+    important = F.filter("blocks", lambda b: (F.col("marked") & b["plain"]) | ~F.coalesce(F.array_contains("places", b["place"]), F.lit(False)))
     chosen = F.when(F.size(important) > 0, important).otherwise(F.col("blocks"))
     return parsed.join(low, "host", "left").select("page.*", F.array_join(F.transform(chosen, lambda b: b["text"]), "\n\n").alias("text"))
 

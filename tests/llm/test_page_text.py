@@ -43,6 +43,27 @@ def test_templates_are_removed_by_importance(spark):
     assert got[205] == "Same text"
 
 
+def test_copies_on_a_host_keep_their_text(spark):
+    body = "".join(f"<p>Paragraph {n}</p>" for n in range(20))
+    text = [f"Paragraph {n}" for n in range(20)]
+    pages, want = [], {}
+    for at, page in enumerate(("<article><h1>{0}</h1>{1}</article>", '<div class="c"><h1>{0}</h1>{1}</div>')):
+        start = at * 1000
+        for i in range(start, start + 6):  # one body under own headlines
+            pages.append((i, f"http://near{at}.com/{i}", page.format(f"Title {i}", body), 1))
+            want[i] = [f"Title {i}", *text]
+        for i in range(start + 100, start + 400):  # copies of one page, and another page
+            pages.append((i, f"http://same{at}.com/{i}", page.format("Title", body), 1))
+            want[i] = ["Title", *text]
+        pages.append((start + 400, f"http://same{at}.com/", page.format("Other", "<p>Own</p><p>words</p>"), 1))
+        want[start + 400] = ["Other", "Own", "words"]
+    for i in range(2000, 2006):  # one body with a line of its own on each page
+        pages.append((i, f"http://lines.com/{i}", f"<article><h1>Title {i}</h1>{body}<div>Seen {i} times</div></article>", 1))
+        want[i] = [f"Title {i}", *text, f"Seen {i} times"]
+    got = texts(spark, pages)
+    assert {i: t.split("\n\n") for i, t in got.items()} == want
+
+
 def test_whole_articles_of_the_tables(spark):
     for tables_dir in table_dirs():
         pages = {r.page_id: r.html or "" for r in table(spark, tables_dir, "pages").collect()}
@@ -54,7 +75,7 @@ def test_whole_articles_of_the_tables(spark):
 
 
 def test_deeply_nested_page():
-    blocks, _ = page_text.page_blocks("<div class='some-name'>x" * 20_000)
+    blocks = page_text.page_blocks("<div class='some-name'>x" * 20_000)["blocks"]
     assert len(blocks) == 20_000 and len({b["place"] for b in blocks}) == 20_000
 
 
