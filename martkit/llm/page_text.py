@@ -45,6 +45,15 @@ OTHER_NAMES = frozenset("ad ads adbox advert advertisement adverts banner breadc
                         "cookies disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices "
                         "notification pager pagination popup promo promoted promotion related share sharing sidebar signup social "
                         "sponsor sponsored subscribe toolbar widget".split())
+
+#: Whole names that say so inside an article, where ids and class names are often made from its
+#: titles, sections and topics; the second set only as class names of blocks.
+ARTICLE_NAMES = frozenset("comment-form comment-list comments comments-area comments-list comments-section disqus disqus-thread "
+                          "newsletter-form newsletter-signup related-article related-articles related-links related-post related-posts "
+                          "related-stories share-bar share-buttons share-links sharing-buttons social-buttons social-icons social-links "
+                          "social-share".split())
+ARTICLE_CLASSES = frozenset("ad ads adbox advert advertisement adverts breadcrumb breadcrumbs comment menu nav navbar newsletter pager "
+                            "pagination promo promoted related share sharing sidebar social sponsored subscribe toolbar".split())
 WORDS = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*")
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 OPEN_TAIL = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
@@ -52,15 +61,20 @@ OPEN_TAIL = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 BLOCKS = "array<struct<place: bigint, around: bigint, plain: boolean, text: string>>"
 
 
-def _named_other(attrs: dict[str, str | None], in_main: bool) -> bool:
+def _named_other(tag: str, attrs: dict[str, str | None], in_main: bool) -> bool:
     """Whether an element's class names or id say that it is no main text."""
-    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+    classes, ids = (attrs.get("class") or "").split(), (attrs.get("id") or "").split()
+    if in_main:
+        small = tag in INLINE or tag in HEADINGS
+        whole = [{"-".join(WORDS.findall(name)).lower() for name in names} for names in (classes, [] if small else ids)]
+        return not ARTICLE_NAMES.isdisjoint(whole[0] | whole[1]) or not (small or ARTICLE_CLASSES.isdisjoint(whole[0]))
+    for name in classes + ids:
         words = [w.lower() for w in WORDS.findall(name)]
         for n, w in enumerate(words):
             if w in ("has", "with", "no", "without"):  # a state of the element, such as has-sidebar
                 words = words[:n]
                 break
-        if not OTHER_NAMES.isdisjoint(words) and not (in_main and words == ["header"]):
+        if not OTHER_NAMES.isdisjoint(words):
             return True
     return False
 
@@ -116,7 +130,7 @@ class _Reader(HTMLParser):
         in_main = around[4] or tag in MAIN or got.get("role") == "main"
         left_out = around[3] or tag in OTHER_TAGS or (tag == "header" and not around[4]) or got.get("role") in OTHER_ROLES
         if tag not in ("html", "body", "main"):
-            left_out = left_out or "hidden" in got or got.get("aria-hidden") == "true" or _named_other(got, around[4])
+            left_out = left_out or "hidden" in got or got.get("aria-hidden") == "true" or _named_other(tag, got, in_main)
         place, plain = around[1:3]
         if tag not in INLINE:
             label = ".".join([tag, *sorted((got.get("class") or "").split())])

@@ -30,6 +30,13 @@ def test_marked_articles(spark):
     assert got == {1: want, 2: "", 3: "", 4: "Whole\n\nhalf &am", 5: "Whole\n\nhalf &", 6: "just text"}
 
 
+def test_names_made_from_titles_keep_their_text():
+    page = """<article id="share-price" class="post category-social-media"><h1 id="login">Log in</h1><section id="related-work"><h2 id="notice-period">Notice</h2>
+    <p>The <span id="share-price">price</span> of <code><span class="token comment"># all</span></code></p></section><section id="promotion"><p>Rank</p></section>
+    <div id="comments"><p>First!</p></div><div class="relatedPosts"><p>More</p></div><div class="share-buttons">Send</div><div class="ad">Buy</div></article>"""
+    assert [b["text"] for b in page_text.page_blocks(page)["blocks"]] == ["Log in", "Notice", "The price of # all", "Rank"]
+
+
 def test_templates_are_removed_by_importance(spark):
     page = ('<body><div class="top"><p>Welcome to our site</p></div><div class="c"><h2>Summary</h2><p>Story {0} begins</p>{1}</div>'
             '<div class="x7"><p>All rights are ours</p></div></body>')
