@@ -22,12 +22,13 @@ from martkit.session import table
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
 
-#: Ratios, and the least spread that counts as normal in any group.
+#: Ratios, and the least spread that counts as normal in any group.  Those of repetition are so
+#: small that a group without any has bounds well below the plain rule.
 RATIOS = {
     "symbols": ("n_symbols / n_words", 0.05),
     "word_length": ("word_chars / n_words", 1.0),
-    "dup_lines": ("n_dup_lines / n_lines", 0.2),
-    "repeats": ("n_repeat_words / n_words", 0.2),
+    "dup_lines": ("n_dup_lines / n_lines", 0.12),
+    "repeats": ("n_repeat_words / n_words", 0.12),
 }
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from martkit.llm import quality_rules as rules
 
 SCHEMA = "doc_id int, lang string, source string, text string, kept string"
@@ -57,5 +59,26 @@ def test_each_group_has_its_own_thresholds(spark):
     assert {r.doc_id for r in rows if r.base_failed} == {1002, 1003, 1004}
 
 
+def test_each_ratio_alone_rejects(spark):
+    """Made-up documents of distinct words, and one for each ratio that is unusual in it alone."""
+    plain = [f"w{i:03}" for i in range(200)]
+    lines = [" ".join(plain[i:i + 2]) for i in range(0, 200, 2)]
+    odd = {
+        "symbols": " ".join(["#" + w[1:] for w in plain[:100]] + plain[100:]),
+        "word_length": " ".join(w * 3 for w in plain),
+        "dup_lines": "\n".join(f"{w}\nsame" for w in plain),
+        "repeats": " ".join(plain[:120] + plain[:36]),
+    }
+    rows = [(i, "en", "prose", "\n".join(lines), "x") for i in range(300)]
+    rows += [(1000 + n, "en", "prose", text, "x") for n, text in enumerate(odd.values())]
+    counted = rules.with_counts(spark.createDataFrame(rows, SCHEMA))
+    limits = rules.thresholds(counted).first()
+    ratios = [F.expr(ratio).alias(name) for name, (ratio, _) in rules.RATIOS.items()]
+    for r in counted.where("doc_id >= 1000").select("doc_id", "base_failed", *ratios).collect():
+        outside = [name for name in rules.RATIOS if not limits[f"low_{name}"] <= r[name] <= limits[f"high_{name}"]]
+        assert not r.base_failed and outside == [list(odd)[r.doc_id - 1000]]
+    assert {r.doc_id for r in rules.judge(counted).where("not kept").collect()} == {1000, 1001, 1002, 1003}
+
+
 def test_empty_table(spark):
     assert rules.judge(rules.with_counts(spark.createDataFrame([], SCHEMA))).collect() == []
