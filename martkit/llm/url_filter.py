@@ -2,7 +2,7 @@
 
 A host's share of good pages is estimated from the pages whose outcome is known.  Most hosts
 have few or none, so each estimate is shrunk towards that of the registered domain, which is
-shrunk towards its suffix, and that towards all pages: each level is the beta prior of the one
+shrunk towards its suffix (such as com or co.uk), and that towards all pages: each level is the beta prior of the one
 below, as strong as the hosts, domains or suffixes under it are alike.  A page is blocked if
 even the upper bound of its host's posterior is too low, so unknown hosts stay.
 """
@@ -30,6 +30,15 @@ class Rule(NamedTuple):
 
 RULES = (Rule("block", "net", "/"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
 
+#: Suffixes of several labels under which anyone can register a domain.
+SUFFIXES = tuple(f"{second}.{top}" for top, seconds in {
+    "ar": "com net org", "au": "com net org edu gov id", "br": "com net org gov edu", "cn": "com net org gov edu ac", "hk": "com net org edu gov",
+    "id": "co or ac go web", "il": "co org ac gov net", "in": "co net org ac gov firm gen ind", "jp": "co ne or ac ad ed go gr lg",
+    "kr": "co ne or re pe go ac", "mx": "com net org edu gob", "my": "com net org edu gov", "nz": "co net org ac govt school geek",
+    "pl": "com net org edu gov", "sg": "com net org edu gov", "th": "co in or ac go", "tr": "com net org edu gov gen", "tw": "com net org edu gov idv",
+    "ua": "com net org edu gov", "uk": "co org me ltd plc net ac gov sch nhs", "vn": "com net org edu gov", "za": "co net org ac gov web",
+}.items() for second in seconds.split())
+
 
 def _after_scheme(url: str) -> Column:
     at = F.instr(F.col(url), F.lit("://"))
@@ -72,17 +81,31 @@ def _strength(groups: DataFrame) -> float:
     return 1 / min(max(alike, 1e-3), 0.9) - 1
 
 
-def reputations(pages: DataFrame, bound: float = 1.645) -> DataFrame:
+def _last_labels(n: Column) -> Column:
+    labels = F.split("host", r"\.")
+    return F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
+
+
+def suffix_labels(suffixes: Sequence[str]) -> Column:
+    """How many labels the longest suffix of column ``host`` has; 1 if none is listed."""
+    found = F.lit(1)
+    for n in sorted({s.count(".") + 1 for s in suffixes}):
+        found = F.when(_last_labels(F.lit(n)).isin([s for s in suffixes if s.count(".") + 1 == n]), n).otherwise(found)
+    return found
+
+
+def reputations(pages: DataFrame, bound: float = 1.645, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """``(host, n, good, share, upper)`` from ``pages(host, good)``: posterior mean and upper bound.
 
     ``good`` is true or false for pages with a known outcome, else null.  ``bound`` is the
-    distance of the upper bound in standard deviations.
+    distance of the upper bound in standard deviations.  A registered domain is one label more
+    than the longest of ``suffixes`` that the host ends with, or than its last label.
     """
-    labels = F.split("host", r"\.")
     hosts = saved(pages.groupBy("host").agg(F.count("good").alias("n"), F.count_if("good").alias("good")), "host-outcomes")
-    hosts = hosts.withColumn("domain", F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), F.lit(2)), "."))
+    hosts = hosts.withColumn("_labels", suffix_labels(suffixes))
+    hosts = hosts.select("host", "n", "good", _last_labels(F.col("_labels") + 1).alias("domain"), _last_labels(F.col("_labels")).alias("suffix"))
     sums = [F.sum("n").alias("n"), F.sum("good").alias("good")]
-    domains = hosts.groupBy("domain").agg(*sums).withColumn("suffix", F.substring_index("domain", ".", -1))
+    domains = hosts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
     overall = suffixes.agg(*sums).first()
 
@@ -98,16 +121,17 @@ def reputations(pages: DataFrame, bound: float = 1.645) -> DataFrame:
             .select("host", "n", "good", "share", (F.col("share") + bound * F.sqrt(F.col("share") * (1 - F.col("share")) / pages_worth)).alias("upper")))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url", good: str = "good", least_share: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, url: str = "url", good: str = "good", least_share: float = 0.5,
+               suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``share`` and ``upper``, replacing such columns.
 
     The longest fitting rule decides, if any; else a page is blocked where the upper bound of
     its host's share of good pages is below ``least_share``.  A null URL has an empty host.
-    ``rules`` is a short list; ``good`` names the column of known outcomes.
+    ``rules`` and ``suffixes`` are short lists; ``good`` names the column of known outcomes.
     """
     new = ("host", "path", "rule", "verdict", "share", "upper")
     kept = pages.select(*[F.col(f"`{c}`") for c in pages.columns if c not in new], host(url).alias("host"), path(url).alias("path"))
-    known = saved(reputations(kept.select("host", F.col(good).alias("good"))).select("host", "share", "upper"), "reputations")
+    known = saved(reputations(kept.select("host", F.col(good).alias("good")), suffixes=suffixes).select("host", "share", "upper"), "reputations")
     verdict = F.when(F.col("upper") < least_share, "block").otherwise("allow")
     judged = kept.join(known, "host").withColumn("_rule", matching_rule(rules))
     return judged.select(*kept.columns, F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", verdict).alias("verdict"), "share", "upper")

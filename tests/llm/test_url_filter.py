@@ -44,5 +44,16 @@ def test_hosts_are_blocked_on_evidence_only(spark):
     assert got["bad.other.com"].share < got["once.site.com"].share < got["new.site.com"].share
 
 
+def test_domains_under_suffixes_of_several_labels(spark):
+    rows = [(i, f"http://site{i % 40}.co.uk/{i}", i % 9 > 0, 1) for i in range(2000)]
+    rows += [(i, f"http://a{i % 5}.spam.co.uk/{i}", False, 1) for i in range(300)]
+    rows += [(i, f"http://{h}/", None, 1) for i, h in enumerate(("b.spam.co.uk", "b.other.co.uk", "co.uk", "uk"))]
+    pages = spark.createDataFrame(rows, SCHEMA)
+    got = {r.host: r.share for r in urls.judge_urls(pages).collect()}
+    assert len(got) == 49 and got["b.spam.co.uk"] < 0.5 * got["b.other.co.uk"]
+    got = {r.host: r.share for r in urls.judge_urls(pages, suffixes=()).collect()}
+    assert got["b.spam.co.uk"] == got["b.other.co.uk"]
+
+
 def test_empty_table(spark):
     assert urls.judge_urls(spark.createDataFrame([], SCHEMA)).collect() == []
