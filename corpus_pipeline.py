@@ -33,9 +33,9 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them; the last of a source may be cut."""
+    """Documents as often as the mix of sources takes them, always whole."""
     sized = docs.withColumn("size", word_count("text"))
-    mixed = mixing.mix(sized, mixing.cyclic_weights(docs), key=("doc_id", "text"))
+    mixed = mixing.whole_documents(mixing.mix(sized, mixing.cyclic_weights(docs), key=("doc_id", "text")))
     return mixing.mixed_documents(mixed).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

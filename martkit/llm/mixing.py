@@ -109,6 +109,13 @@ def mix(docs: DataFrame, weights: dict, source: str = "source", size: str = "siz
                     "source_size", "target", "taken", "copies"))
 
 
+def whole_documents(docs: DataFrame, size: str = "size") -> DataFrame:
+    """Take the copy that ``mix`` cuts of each source whole or not at all, whichever is nearer to the target."""
+    near = F.filter("copies", lambda c: 2 * c["words"] >= F.col(size))
+    whole = F.transform(near, lambda c: F.struct(c["shard"].alias("shard"), c["place"].alias("place"), F.col(size).cast("long").alias("words")))
+    return docs.withColumns({"copies": whole, "taken": (F.size(whole) * F.col(size)).cast("long")})
+
+
 def mixed_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per copy that ``mix`` takes, with ``shard`` and ``place``; a cut copy has its first words."""
     rows = docs.select("*", F.explode("copies").alias("_copy"))

@@ -58,6 +58,17 @@ def test_mix_takes_each_target_exactly(spark):
     assert copies.agg(F.sum("n")).first()[0] == sum(r.taken for r in rows)
 
 
+def test_documents_are_taken_whole(spark):
+    rows = [(i, s, "w " * n, "x") for i, (s, n) in enumerate([("a", 100), ("b", 100), ("b", 100), ("b", 100)])]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("size", word_count("text"))
+    for weights, want in (({"a": 13, "b": 27}, {"a": 100, "b": 300}), ({"a": 17, "b": 23}, {"a": 200, "b": 200}), ({"a": 1, "b": 9}, {"b": 400})):
+        whole = mixing.whole_documents(mixing.mix(docs, weights))
+        copies = mixing.mixed_documents(whole).withColumn("n", word_count("text")).collect()
+        assert {r.n for r in copies} == {100}
+        assert {s: sum(r.n for r in copies if r.source == s) for s in {r.source for r in copies}} == want
+        assert whole.agg(F.sum("taken")).first()[0] == sum(want.values())
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA).withColumn("size", F.lit(1))
     assert mixing.mix(none, {}).collect() == []
