@@ -26,7 +26,7 @@ from martkit.session import table
 BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 SCALE = 1_000_000_000
 SLICE_BYTES = 4 << 20
-HELD_ROWS = 500_000
+HELD_ROWS = 250_000
 GROUP = ["lang", "source"]
 COUNTS = "lang string, source string, term string, n bigint, docs bigint"
 
