@@ -5,7 +5,7 @@ scaled by the log ratio of its counts in the two classes (the naive Bayes weight
 model with hinge loss is fitted to the scaled and normalised vectors by dual coordinate descent.
 
 The model is fitted on the driver from a bounded number of labelled documents, ``SAMPLE`` unless
-told otherwise, of at most ``BINS`` features each.  All documents are scored on the executors.
+told otherwise, which together have at most ``SAMPLE_FEATURES`` features.  All documents are scored on the executors.
 """
 
 from __future__ import annotations
@@ -16,14 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.llm.staging import saved
 from martkit.session import table
 
 BIN_BITS = 18
 BINS = 1 << BIN_BITS
 SAMPLE = 8_000
+SAMPLE_FEATURES = 20_000_000
 TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -85,11 +87,13 @@ def score(model: Model, text: bytes | None) -> float:
     return float(1 / (1 + np.exp(-2 * np.clip(margin, -50, 50))))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = SAMPLE) -> Model:
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: int = SAMPLE,
+          most_features: int = SAMPLE_FEATURES) -> Model:
     """Fit the model to labelled documents.
 
     ``labels`` has ``doc_id`` and a label, 1 for good texts.  At most ``sample`` labels are used,
-    chosen by a hash of their ids; null labels and labels without a document don't count.
+    chosen by a hash of their ids, as long as their texts have ``most_features`` features together;
+    null labels and labels without a document don't count.
     """
     chosen = labels.select("doc_id", F.col(label).alias("good")).where("good is not null and doc_id is not null")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(sample)
@@ -99,8 +103,10 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", sample: in
         return pa.array([features(t).tobytes() for t in texts.to_pylist()], pa.binary())
 
     # The sample bounds the broadcast side and the rows that come back.
-    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", (F.col("good") == 1).alias("good"), bins("text").alias("bins")).toArrow().sort_by("doc_id"))
+    rows = saved(docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+                 .select("doc_id", (F.col("good") == 1).alias("good"), bins("text").alias("bins")), "labelled-features")
+    so_far = F.sum(F.octet_length("bins") / 4).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "good"))
+    rows = rows.withColumn("so_far", so_far).where(F.col("so_far") <= most_features).toArrow().sort_by("doc_id")
     return fit([np.frombuffer(b, np.int32) for b in rows["bins"].to_pylist()], np.array(rows["good"].to_pylist(), bool))
 
 

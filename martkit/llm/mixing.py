@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.running import running_totals
+from martkit.llm.staging import saved
 from martkit.llm.text import first_words, word_count
 from martkit.session import table
 
@@ -116,10 +117,10 @@ def whole_documents(docs: DataFrame, size: str = "size") -> DataFrame:
     return docs.withColumns({"copies": whole, "taken": (F.size(whole) * F.col(size)).cast("long")})
 
 
-def mixed_documents(docs: DataFrame, text: str = "text") -> DataFrame:
+def mixed_documents(docs: DataFrame, text: str = "text", size: str = "size") -> DataFrame:
     """One row per copy that ``mix`` takes, with ``shard`` and ``place``; a cut copy has its first words."""
     rows = docs.select("*", F.explode("copies").alias("_copy"))
-    cut = F.when(F.col("_copy.words") < F.col("size"), first_words(text, F.col("_copy.words"))).otherwise(F.col(text))
+    cut = F.when(F.col("_copy.words") < F.col(size), first_words(text, F.col("_copy.words"))).otherwise(F.col(text))
     return rows.withColumns({text: cut, "shard": F.col("_copy.shard"), "place": F.col("_copy.place")}).drop("_copy", "copies")
 
 
@@ -132,6 +133,7 @@ def cyclic_weights(docs: DataFrame, source: str = "source", weights: tuple[int,
 def mix_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources takes of each document."""
     docs = table(spark, tables_dir, "documents")
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("digest"))
-    mixed = mix(sized, cyclic_weights(docs), key=("doc_id", "digest"))
+    # The texts are read once; all else works on their sizes.
+    sized = saved(docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64("text").alias("digest")), "sizes")
+    mixed = mix(sized, cyclic_weights(sized), key=("doc_id", "digest"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")

@@ -134,7 +134,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, size: int = 4096, end_id: int
 
 
 def pack_lengths(counts: dict[int, int], size: int) -> list[tuple[int, dict[int, int]]]:
-    """Patterns ``(sequences, {length: pieces in each sequence})`` that hold all counted lengths."""
+    """Layouts ``(sequences, {length: pieces in each sequence})`` that hold all counted lengths."""
     packs: defaultdict[int, list[tuple[int, dict[int, int]]]] = defaultdict(list)  # by tokens used
     used: list[int] = []  # a heap of the keys of packs
 

@@ -56,7 +56,10 @@ ARTICLE_CLASSES = frozenset("ad ads adbox advert advertisement adverts breadcrum
                             "pagination promo promoted related share sharing sidebar social sponsored subscribe toolbar".split())
 WORDS = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*")
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-OPEN_TAIL = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
+
+#: Scripts and styles with their content, comments, declarations and instructions, also without an end.
+UNREAD = re.compile(r"<(script|style)\b.*?(?:</\1[^>]*>|\Z)|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
+TAG = re.compile(r"<[a-zA-Z/]")
 
 BLOCKS = "array<struct<place: bigint, around: bigint, plain: boolean, text: string>>"
 
@@ -153,6 +156,13 @@ class _Reader(HTMLParser):
             self.text.append(data)
 
 
+def readable(html: str) -> str:
+    """A page without what browsers don't show as text, nor a last tag that never ends."""
+    html = UNREAD.sub(lambda m: f"<{m[1]}></{m[1]}>" if m[1] else "", html)
+    tail = TAG.search(html, html.rfind(">") + 1)
+    return html[:tail.start()] if tail else html
+
+
 def page_blocks(html: str | None) -> dict:
     """The candidate blocks of a page, and the make-up of the elements around them.
 
@@ -160,7 +170,7 @@ def page_blocks(html: str | None) -> dict:
     places and texts without the headings.
     """
     reader = _Reader()
-    reader.feed(OPEN_TAIL.sub("", html or ""))
+    reader.feed(readable(html or ""))
     reader.close()
     reader.end_block()
     blocks = [b for b in reader.blocks if b[3]] or reader.blocks

@@ -29,7 +29,8 @@ from martkit.session import table
 
 #: In each round, one of so many neighbouring positions is sampled at least.
 ROUNDS = (161, 17, 1)
-SLICE = 1 << 20
+SLICE = 1 << 19
+PLACE_BITS = np.uint64(21)
 ODD = [np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -48,32 +49,59 @@ def _names(data: np.ndarray, length: int) -> np.ndarray:
     return mixed
 
 
-def sampled(text: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of positions ``(first, end, name)`` at which strings of ``length`` bytes share a sampled string."""
-    names = _names(np.frombuffer(text, np.uint8).astype(np.uint64), length - width + 1)
-    bits = np.uint64(len(names).bit_length())
-    least = names >> bits << bits | np.arange(len(names), dtype=np.uint64)
+def sampled(texts: list[bytes], length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of positions ``(first, end, name)`` at which strings of ``length`` bytes share a sampled string.
+
+    Positions count through all texts, of at most ``1 << PLACE_BITS`` bytes together.
+    """
+    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    names = _names(data, length - width + 1)
+    least = names >> PLACE_BITS << PLACE_BITS | np.arange(len(names), dtype=np.uint64)
     span = 1
     while span < width:
         step = min(span, width - span)
         least, span = np.minimum(least[:-step], least[step:]), span + step
-    at = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    return first, np.append(first[1:], len(at)), names[at[first]].view(np.int64)
+    at = (least & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    inside = np.zeros(len(data) + 1, np.int8)  # a string must not run from one text into the next
+    np.add.at(inside, np.cumsum(sizes) - sizes, 1)
+    np.add.at(inside, np.cumsum(sizes) - (length - 1), -1)
+    at[np.cumsum(inside[:len(at)]) == 0] = -1
+    edges = np.flatnonzero(np.diff(at, prepend=-2, append=-2))
+    kept = at[edges[:-1]] >= 0
+    first, end = edges[:-1][kept], edges[1:][kept]
+    return first, end, names[at[first]].view(np.int64)
+
+
+def _parts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[list[tuple[bytes, int, int, bytes]]]:
+    """Texts ``(key, at, begin, text)`` in groups of bounded size; long texts in overlapping parts."""
+    held, size = [], 0
+    for batch in batches:
+        for key, at, text in zip(*batch.columns, strict=True):
+            key, at, text = key.as_py(), at.as_py(), text.as_py()
+            for begin in range(0, len(text) - length + 1, SLICE):
+                held.append((key, at, begin, text[begin:begin + SLICE + length - 1]))
+                size += len(held[-1][3])
+                if size >= SLICE:
+                    yield held
+                    held, size = [], 0
+    if held:
+        yield held
 
 
 def _judge(pieces: DataFrame, length: int, width: int) -> DataFrame:
     """``(key, at, first, end, repeated, open)``: stretches of ``pieces(key, at, text)`` that are repeated or to be split."""
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, at, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for begin in range(0, len(text) - length + 1, SLICE):
-                    part = text[begin:begin + SLICE + length - 1]
-                    first, end, name = sampled(part, length, width)
-                    whole = [xxhash.xxh3_64_intdigest(part[a:b]) for a, b in zip(first.tolist(), (end + length - 1).tolist(), strict=True)]
-                    yield pa.RecordBatch.from_arrays([pa.array([key] * len(first), pa.binary()), pa.array(np.full(len(first), at)), pa.array(first + begin),
-                                                      pa.array(end + begin), pa.array(name), pa.array(np.array(whole, np.uint64).view(np.int64))],
-                                                     ["key", "at", "first", "end", "name", "whole"])
+        for parts in _parts(batches, length):
+            keys, at, begin, texts = zip(*parts, strict=True)
+            first, end, name = sampled(list(texts), length, width)
+            data, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
+            own = np.searchsorted(ends, first, side="right")
+            shift = np.array(begin) - ends + [len(t) for t in texts]
+            whole = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), (end + length - 1).tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()).take(pa.array(own)), pa.array(np.array(at)[own]), pa.array(first + shift[own]),
+                                              pa.array(end + shift[own]), pa.array(name), pa.array(np.array(whole, np.uint64).view(np.int64))],
+                                             ["key", "at", "first", "end", "name", "whole"])
 
     rows = pieces.select("key", "at", "text").mapInArrow(stretches, "key binary, at bigint, first bigint, end bigint, name bigint, whole bigint")
     shared = rows.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")

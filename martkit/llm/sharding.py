@@ -47,8 +47,8 @@ def write_shards(placed: DataFrame, path: str, rows_per_file: int = 1_000_000) -
 def shard_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deal the documents into 24 shards with near-equal bytes of text."""
     text = F.coalesce("text", F.lit(""))
-    docs = table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    docs = saved(table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")), "sizes")
     placed = shard_by_bytes(docs, key=("doc_id", "text_crc32"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+import time
+
+import pytest
 
 from martkit.llm import page_text
 from martkit.session import table
@@ -75,7 +78,7 @@ def test_whole_articles_of_the_tables(spark):
     for tables_dir in table_dirs():
         pages = {r.page_id: r.html or "" for r in table(spark, tables_dir, "pages").collect()}
         for r in page_text.page_texts_job(spark, tables_dir).collect():
-            article = page_text.OPEN_TAIL.sub("", pages[r.page_id].partition("<article>")[2].partition("</article>")[0].partition("<footer>")[0])
+            article = page_text.readable(pages[r.page_id].partition("<article>")[2].partition("</article>")[0].partition("<footer>")[0])
             words = re.sub(r"<[^>]*>", " ", article)
             assert "".join(r.text.split()) == "".join(html.unescape(words).split())
             assert r.n_chars == len(r.text) and not re.search(r"(?<!\n)\n(?!\n)", r.text)
@@ -88,3 +91,15 @@ def test_deeply_nested_page():
 
 def test_empty_table(spark):
     assert page_text.main_texts(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ("<p>a</p><![ x>b", "a\n\nb"), ("<!-- a --!><p>b</p>", "b"), ("<p>a</p><!-- b <p>c</p>", "a"), ("<p>a<!-- x -->b</p><!---><p>c</p>", "ab\n\nc"),
+    ("<p>a</p><![CDATA[ b ]]><?php c ?><!DOCTYPE html>", "a"), ("<script>'<!--'</script><p>a</p><style>p{", "a"),
+    ("<p>a</p>" + "<a " * 350_000, "a"), ("<p>a</p>" + "<!--" * 250_000, "a"), ("<p>a &lt; b</p>" + "<![" * 300_000, "a < b"),
+])
+def test_malformed_markup(html, text):
+    """Made-up broken pages are read quickly and give only what a browser shows."""
+    began = time.monotonic()
+    assert "\n\n".join(b["text"] for b in page_text.page_blocks(html)["blocks"]) == text
+    assert time.monotonic() - began < 10
