@@ -15,7 +15,7 @@ from martkit.functions.dates import parse_mixed_timestamp
 from martkit.operators.dedup import latest_per_key
 from martkit.operators.ordering import global_row_number
 from martkit.session import table, workspace
-from martkit.sources import tables
+from martkit.sources.parts import merge_into_parts, read_parts, read_rows_of
 
 ORDER_COLUMNS = ["order_id", "user_id", "status", "amount", "created_at", "updated_at"]
 
@@ -283,14 +283,13 @@ def load_daily_revenue(spark: SparkSession, path: str, feed: DataFrame) -> None:
     """
     order = ["updated_at", "status", "amount", "created_at"]
     new = latest_per_key(feed.select("order_id", *order), "order_id", order)
-    known = tables.read_current(spark, f"{path}/orders")
-    merged = new if known is None else latest_per_key(known.unionByName(new), "order_id", order)
-    version = tables.write_version(merged, f"{path}/orders")
-    latest = spark.read.schema(merged.schema).parquet(tables.version_path(f"{path}/orders", version))
-
-    states = latest if known is None else latest.unionByName(known)
-    days = states.join(new.select("order_id"), "order_id", "left_semi").select(F.to_date("created_at").alias("order_date")).distinct()
-    dates = [r.order_date for r in days.collect()]  # one row per day
+    stored, ids = f"{path}/orders", new.select("order_id")
+    before = {r[0] for r in read_rows_of(ids, stored, "order_id", new.schema).select(F.to_date("created_at")).distinct().collect()}
+    merge_into_parts(new, stored, "order_id", new.schema, lambda rows, more: latest_per_key(rows.unionByName(more), "order_id", order))
+    latest = read_parts(spark, stored, new.schema)
+
+    after = read_rows_of(ids, stored, "order_id", new.schema).select(F.to_date("created_at").alias("order_date")).distinct()
+    dates = sorted(before | {r.order_date for r in after.collect()})  # one row per day
     rows = daily_revenue(latest.where(F.to_date("created_at").isin(dates)))
     rows = spark.createDataFrame([(d,) for d in dates], "order_date date").join(rows, "order_date", "left").fillna(0)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(f"{path}/days"))

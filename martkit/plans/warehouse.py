@@ -11,7 +11,7 @@ map-side instead of sorting a whole key into one task.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from martkit.plans.marts import (daily_view_partials, lesson_stat_states, read_l
                                  write_loads)
 from martkit.session import table, workspace
 from martkit.sources import tables
+from martkit.sources.parts import merge_into_parts, read_parts
 
 RAW_COLUMNS = ["user_id", "name", "age", "email", "registration_date", "load_dttm", "batch_id",
                "source_system"]
@@ -256,9 +257,10 @@ def run_users_flow(spark: SparkSession, root: str, landed: DataFrame,
 
     Each run lands the batches into ``raw`` (replacing those batch partitions), flags them
     once, writes the typed clean rows and the quarantine rows to ``stage`` (again by batch), and
-    writes a new version of ``core`` holding the latest clean row per user over the previous
-    core and the new clean rows.  Rerunning a batch rewrites the same partitions and leaves
-    ``core`` unchanged.  :func:`users_after` gives the dimension as of any batch.
+    updates ``core`` once for each batch: with the latest clean row of each of its users, in a
+    partition of its own.  The updates are then folded into a new version of the dimension, and
+    :func:`users_after` folds them up to any batch.  Rerunning a batch rewrites the same
+    partitions and leaves the dimension unchanged.
     """
     for layer in LAYERS:
         tables.ensure_folder(spark, f"{root}/{layer}")
@@ -278,17 +280,19 @@ def run_users_flow(spark: SparkSession, root: str, landed: DataFrame,
         staged.unpersist()
     new_clean = (spark.read.schema(clean_users(staged).schema).parquet(f"{root}/stage/users_clean")
                  .where(F.col("batch_id").isin(list(batch_ids))))
+    by_batch(latest_per_key(new_clean, ["batch_id", "user_id"], USER_ORDER), f"{root}/core/user_updates")
+    updates = spark.read.schema(CLEAN_USERS).parquet(f"{root}/core/user_updates").where(F.col("batch_id").isin(list(batch_ids)))
     core_path = f"{root}/core/dim_users"
     current = tables.read_current(spark, core_path)
-    merged = latest_users(new_clean if current is None else current.unionByName(new_clean))
+    merged = latest_users(updates if current is None else current.unionByName(updates))
     version = tables.write_version(merged, core_path)
     return spark.read.schema(merged.schema).parquet(tables.version_path(core_path, version))
 
 
 def users_after(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    """The user dimension as it was after a batch, from the clean rows staged up to then."""
-    staged = spark.read.schema(CLEAN_USERS).parquet(f"{root}/stage/users_clean")
-    return latest_users(staged.where(F.col("batch_id") <= batch_id))
+    """The user dimension as it was after a batch, from the updates up to then."""
+    updates = spark.read.schema(CLEAN_USERS).parquet(f"{root}/core/user_updates")
+    return latest_users(updates.where(F.col("batch_id") <= batch_id))
 
 
 def users_warehouse_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,18 +347,20 @@ def cdc_apply(dim: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(dim, changes, ["insert", "update", "delete"])
 
 
+def _changed_learners(spark: SparkSession, tables_dir: str, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Store the learners and apply the change feed to the parts that it concerns."""
+    path, learners = workspace(spark, "dim_learners"), table(spark, tables_dir, "learners")
+    merge_into_parts(learners, path, "user_id", learners.schema, lambda _, rows: rows)
+    merge_into_parts(table(spark, tables_dir, "learner_changes"), path, "user_id", learners.schema, apply)
+    return read_parts(spark, path, learners.schema)
+
+
 def scd1_learners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = workspace(spark, "dim_learners_scd1")
-    v = tables.write_version(scd1(table(spark, tables_dir, "learners"),
-                                  table(spark, tables_dir, "learner_changes")), path)
-    return spark.read.parquet(tables.version_path(path, v))
+    return _changed_learners(spark, tables_dir, scd1)
 
 
 def cdc_apply_learners_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = workspace(spark, "dim_learners_cdc")
-    v = tables.write_version(cdc_apply(table(spark, tables_dir, "learners"),
-                                       table(spark, tables_dir, "learner_changes")), path)
-    return spark.read.parquet(tables.version_path(path, v))
+    return _changed_learners(spark, tables_dir, cdc_apply)
 
 
 def scd2(dim: DataFrame, changes: DataFrame, start: dt.datetime,
@@ -415,6 +421,11 @@ def full_reload_courses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def upsert_into(path: str, delta: DataFrame, key: str | Sequence[str], order: Sequence[str], parts: int = 64) -> None:
+    """Upsert into the stored table at ``path``, rewriting only the parts that hold keys of the delta."""
+    merge_into_parts(delta, path, key, delta.schema, lambda rows, new: upsert(rows, new, key, order), parts)
+
+
 def upsert(target: DataFrame, delta: DataFrame, key: str | Sequence[str],
            order: Sequence[str]) -> DataFrame:
     """Upsert by ``key``: the latest delta row per key replaces the target row, new keys are
@@ -488,26 +499,27 @@ def views_table_layout_job(spark: SparkSession, tables_dir: str, buckets: int =
 # ---------------------------------------------------------------------------------------------
 # Mart maintenance: partition refresh, backfill with a cutoff, compaction.
 
-def refresh_partitions(spark: SparkSession, mart_path: str, views: DataFrame,
-                       dates: Sequence[dt.date]) -> None:
-    """Recompute the daily-views mart for ``dates`` only.
+def create_daily_views(spark: SparkSession, name: str, path: str, rows: DataFrame) -> None:
+    """Create the daily-views mart as a table of the catalogue, partitioned by date, with its files under ``path``."""
+    rows.select("lesson_id", "total_views", "view_date").write.option("path", path).partitionBy("view_date").saveAsTable(name)
+
+
+def refresh_partitions(spark: SparkSession, name: str, path: str, views: DataFrame, dates: Sequence[dt.date]) -> None:
+    """Recompute the daily-views mart ``name``, whose files lie under ``path``, for ``dates`` only.
 
-    Rows of those dates are rewritten with dynamic partition overwrite; a date that has no
-    views any more is overwritten with no rows, so its stale partition reads empty.  Other
+    Partitions of these dates are overwritten, or dropped if the date has no views any more; other
     dates are not touched.
     """
-    wanted = [d for d in dates]
-    fresh = (views.where(F.col("view_date").isin(wanted))
-             .select("view_id", "lesson_id", "view_date").distinct()
+    wanted = F.col("view_date").isin(list(dates))
+    fresh = (views.where(wanted).select("view_id", "lesson_id", "view_date").distinct()
              .groupBy("lesson_id", "view_date").agg(F.count(F.lit(1)).alias("total_views")))
     (tables.clustered_for(fresh, ["view_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("view_date").parquet(mart_path))
-    present = {r["view_date"] for r in fresh.select("view_date").distinct().collect()}
-    empty = spark.createDataFrame([], "lesson_id bigint, total_views bigint")
-    for d in wanted:
-        folder = f"{mart_path}/view_date={d.isoformat()}"
-        if d not in present and tables.exists(spark, folder):
-            empty.write.mode("overwrite").parquet(folder)
+     .partitionBy("view_date").parquet(path))
+    present = {r["view_date"] for r in views.where(wanted).select("view_date").distinct().collect()}
+    for date in sorted(set(dates)):
+        change = "ADD IF NOT EXISTS" if date in present else "DROP IF EXISTS"
+        spark.sql(f"ALTER TABLE {name} {change} PARTITION (view_date = DATE '{date.isoformat()}')")
+    spark.catalog.refreshTable(name)
 
 
 def load_lesson_stats(spark: SparkSession, path: str, views: DataFrame, load_id: str) -> None:

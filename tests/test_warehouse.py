@@ -83,16 +83,17 @@ def test_high_water_mark(spark):
 
 
 def test_refresh_drops_dates_that_became_empty(spark, tmp_path):
-    path = str(tmp_path / "mart")
+    name = "mart_with_emptied_dates"
     d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
     earlier = spark.createDataFrame([(10, d1, 1), (10, d2, 5), (11, d3, 2)],
                                     "lesson_id bigint, view_date date, total_views bigint")
-    earlier.write.partitionBy("view_date").parquet(path)
+    warehouse.create_daily_views(spark, name, str(tmp_path / "mart"), earlier)
     views = spark.createDataFrame([(1, 10, d1), (2, 10, d1), (3, 11, d3), (4, 12, d3)],
                                   "view_id bigint, lesson_id bigint, view_date date")
     for _ in range(2):
-        warehouse.refresh_partitions(spark, path, views, [d1, d2])
-        got = sorted(tuple(r) for r in spark.read.parquet(path).select(
+        warehouse.refresh_partitions(spark, name, str(tmp_path / "mart"), views, [d1, d2])
+        assert {r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()} == {f"view_date={d1}", f"view_date={d3}"}
+        got = sorted(tuple(r) for r in spark.table(name).select(
             "lesson_id", "view_date", "total_views").collect())
         assert got == [(10, d1, 2), (11, d3, 2)]
 
