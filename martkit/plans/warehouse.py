@@ -522,8 +522,8 @@ def refresh_partitions(spark: SparkSession, name: str, path: str, views: DataFra
     spark.catalog.refreshTable(name)
 
 
-def load_lesson_stats(spark: SparkSession, path: str, views: DataFrame, load_id: str) -> None:
-    """Add one load to the lesson-stats mart under ``path``, counting each view once.
+def load_counting_once(spark: SparkSession, path: str, views: DataFrame, load_id: str, states: Callable[[DataFrame], DataFrame]) -> None:
+    """Add the ``states`` of one load's views to the mart under ``path``, counting each view once.
 
     A ledger holds the keys of the views that each load has counted, partitioned by load and
     view date.  A load leaves out what others have counted and replaces its own partitions, so
@@ -535,7 +535,7 @@ def load_lesson_stats(spark: SparkSession, path: str, views: DataFrame, load_id:
         keys = new.select("view_id", "view_date", F.lit("").alias("load_id")).schema
         counted = spark.read.schema(keys).parquet(ledger).where(F.col("load_id") != load_id)
         new = new.join(counted.select("view_date", "view_id"), ["view_date", "view_id"], "left_anti")
-    write_loads(lesson_stat_states(new), f"{path}/states", load_id)
+    write_loads(states(new), f"{path}/states", load_id)
     rows = new.select("view_id", "view_date", F.lit(load_id).alias("load_id"))
     (tables.clustered_for(rows, ["view_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id", "view_date").parquet(ledger))
@@ -549,7 +549,7 @@ def backfill_then_incremental(spark: SparkSession, path: str, views: DataFrame,
     for n, (start, end) in enumerate(zip(edges, edges[1:], strict=False)):
         part = views if start is None else views.where(F.col("load_dttm") >= F.lit(start))
         part = part if end is None else part.where(F.col("load_dttm") < F.lit(end))
-        load_lesson_stats(spark, path, part, f"load-{n:06d}")
+        load_counting_once(spark, path, part, f"load-{n:06d}", lesson_stat_states)
     states = lesson_stat_states(first_delivery(views, same=MART_VIEW_COLUMNS)).schema
     return read_lesson_stats(spark.read.schema(states).parquet(f"{path}/states"))
 

@@ -89,13 +89,17 @@ def orders_from_pages(pages: DataFrame) -> DataFrame:
     """Orders of a paginated endpoint: pages 1, 2, ... up to the first missing, failed or empty
     page; later pages are ignored.  Of several good fetches of a page the latest counts."""
     ok = successful(pages, "OBJECT")
-    counted = (ok.groupBy("endpoint", "page")
-               .agg(F.max_by("doc", "fetched_at").alias("doc")))
     orders = F.try_variant_get("doc", "$.orders", "array<variant>")
-    good = counted.where(F.coalesce(F.size(orders), F.lit(0)) > 0).where(F.col("page") >= 1)
+    has_orders = F.coalesce(F.size(orders), F.lit(0)) > 0
+    latest = (ok.where(F.col("page") >= 1).groupBy("endpoint", "page")
+              .agg(F.max_by(has_orders, "fetched_at").alias("_full"), F.max("fetched_at").alias("fetched_at")))
+    good = latest.where("_full")
     # Pages are taken while they form the unbroken run 1, 2, ..., n.
     run = Window.partitionBy("endpoint").orderBy("page")
     taken = good.withColumn("_k", F.row_number().over(run)).where(F.col("page") == F.col("_k"))
+    # Only page numbers go through the window; the bodies are joined afterwards.
+    taken = (ok.join(taken.select("endpoint", "page", "fetched_at"), ["endpoint", "page", "fetched_at"])
+             .groupBy("endpoint", "page").agg(F.any_value("doc").alias("doc")))
     items = taken.select("endpoint", "page", F.explode(orders).alias("o"))
     o = F.col("o")
     return items.select("endpoint", "page",
