@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | Sequence[str], line_end: str | None = None) -> DataFrame:
     """Read text files as ``(file_name, line_no, content)`` with per-file 1-based numbers.
 
     Lines are numbered without a global sort: each split of a file is identified by its start
     offset, rows within a split keep their scan order (``monotonically_increasing_id``), and
     the line number is the count of lines in earlier splits of the same file plus the
-    position within the split.  Only one small row per split reaches the window.
+    position within the split.  Only one small row per split reaches the window.  Lines end
+    with ``line_end``, by default with a line feed, a carriage return or both.
     """
-    raw = (spark.read.text(paths)
+    raw = (spark.read.text(paths, lineSep=line_end)
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("split_start"),
                    F.monotonically_increasing_id().alias("row_id"), F.col("value").alias("content")))

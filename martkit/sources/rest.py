@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import json
+from martkit.session import workspace
 
 PAGE_SCHEMA = "endpoint string, page int, fetched_at timestamp_ntz, http_status int, body string"
 
@@ -162,3 +163,29 @@ def page_elements(pages: DataFrame) -> DataFrame:
 
     good = F.when(F.col("http_status") == 200, F.col("body"))
     return pages.select("endpoint", "page", "fetched_at", "http_status", split(good).alias("elements"))
+
+
+def scan_pages(endpoints: DataFrame, transport: Transport, first_pages: int = 8, timeout: float = 30.0) -> DataFrame:
+    """Fetch pages 1, 2, ... of each endpoint until the first one without elements.
+
+    The number of pages need not be known: pages are fetched in waves, spread over the
+    cluster, each twice as wide as the one before, and only endpoints whose pages were all
+    filled go on to the next wave.  A failed fetch ends its endpoint like an empty page.
+    Returns the pages before the end, with ``PAGE_SCHEMA``; a repeated endpoint is scanned once.
+    """
+    spark, folder = endpoints.sparkSession, workspace(endpoints.sparkSession, "page_scan")
+    left, first, count, waves = endpoints.select("endpoint").where("endpoint IS NOT NULL").distinct(), 1, first_pages, []
+    while not left.isEmpty():
+        numbers = F.explode(F.sequence(F.lit(first), F.lit(first + count - 1)))
+        requests = left.select("endpoint", numbers.alias("page")).repartition("endpoint", "page")
+        waves.append(f"{folder}/{len(waves)}")
+        fetch_pages(requests, transport, timeout).write.parquet(waves[-1])
+        wave = page_elements(spark.read.parquet(waves[-1]))
+        left = wave.groupBy("endpoint").agg(F.bool_and(F.coalesce(F.size("elements") > 0, F.lit(False))).alias("filled")).where("filled")
+        first, count = first + count, 2 * count
+    if not waves:
+        return spark.createDataFrame([], PAGE_SCHEMA)
+    pages = spark.read.parquet(*waves)
+    empty = page_elements(pages).where("elements IS NULL OR size(elements) = 0")
+    return (pages.join(empty.groupBy("endpoint").agg(F.min("page").alias("end")), "endpoint")
+            .where("page < end").drop("end"))
