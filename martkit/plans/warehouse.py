@@ -126,8 +126,8 @@ def validate_user_regex(raw: DataFrame) -> DataFrame:
 INT_MAX = 2147483647
 
 
-def stage_users(flagged: DataFrame) -> DataFrame:
-    """Typed stage rows with ``error_reason`` (null when clean), from rows flagged once.
+def stage_users(flagged: DataFrame, *keep: str) -> DataFrame:
+    """Typed stage rows with ``error_reason`` (null when clean), from rows flagged once, and the columns ``keep``.
 
     Reasons in order: ``invalid_user_id``, ``user_id_out_of_range`` (beyond int),
     ``invalid_age``, ``invalid_email``, ``invalid_registration_date``.
@@ -146,7 +146,7 @@ def stage_users(flagged: DataFrame) -> DataFrame:
         F.when(ok, uid.cast("int")).alias("user_id"),
         F.when(ok, F.col("age").try_cast("int")).alias("age"),
         F.when(ok, F.to_date("registration_date", "yyyy-MM-dd")).alias("registration_date"),
-        reason.alias("error_reason"))
+        reason.alias("error_reason"), *keep)
 
 
 def clean_users(staged: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.session import workspace
+
 VERSION_PREFIX = "v="
 
 
@@ -55,6 +57,8 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Write ``df`` as the next version and return its number."""
     spark = df.sparkSession
     v = (current_version(spark, path) or 0) + 1
+    while exists(spark, version_path(path, v)):  # left by a stopped write
+        v += 1
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -62,6 +66,16 @@ def write_version(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return v
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared workspace and return the table read back.
+
+    Several later steps then agree on its rows, and a lost executor costs no recomputation.
+    """
+    path = workspace(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, root, _ = _fs(spark, path)
     return bool(fs.exists(root))
