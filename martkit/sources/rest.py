@@ -12,7 +12,6 @@ import json as json_text
 import re
 from collections.abc import Callable, Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -155,16 +154,26 @@ def element_texts(body: str | None, key: str = "orders") -> list[str] | None:
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """Fetched pages with ``elements``: raw texts of a successful fetch, null for any other."""
+    """Fetched pages with ``elements``: raw texts of a successful fetch, null for any other.
 
-    @F.arrow_udf("array<string>")
-    def split(bodies: pa.Array) -> pa.Array:
-        return pa.array([element_texts(b) for b in bodies.to_pylist()], pa.list_(pa.string()))
+    A plain function takes few rows at a time, so that memory does not depend on the number of pages.
+    """
+
+    @F.udf("array<string>")
+    def split(body):
+        return element_texts(body)
 
     good = F.when(F.col("http_status") == 200, F.col("body"))
     return pages.select("endpoint", "page", "fetched_at", "http_status", split(good).alias("elements"))
 
 
+def element_rows(read: DataFrame) -> DataFrame:
+    """One row per array element of pages read by :func:`page_elements`, numbered from 1."""
+    # The outer form keeps Spark from splitting each body a second time to find the empty arrays.
+    rows = read.select("endpoint", "page", "fetched_at", F.posexplode_outer("elements").alias("at", "element_json"))
+    return rows.where("at IS NOT NULL").select("endpoint", "page", "fetched_at", (F.col("at") + 1).alias("element_no"), "element_json")
+
+
 def scan_pages(endpoints: DataFrame, transport: Transport, first_pages: int = 8, timeout: float = 30.0) -> DataFrame:
     """Fetch pages 1, 2, ... of each endpoint until the first one without elements.
 

@@ -318,3 +318,13 @@ def test_landing_api_elements_again_adds_nothing(spark, tmp_path):
         got = spark.read.parquet(f"{tmp_path}/elements").orderBy("element_no").collect()
         assert [tuple(r) for r in got] == [("e", 1, at, 1, "1"), ("e", 1, at, 2, '"x"')]
     assert {r.page for r in spark.read.json(f"{tmp_path}/failed_fetches").collect()} == {2, 3}
+
+
+def test_bodies_are_split_once_and_few_at_a_time(spark):
+    # Made-up fetches: two elements, an empty array, a failure.
+    at = dt.datetime(2024, 1, 1)
+    pages = spark.createDataFrame([("e", 1, at, 200, "[1, 2]"), ("e", 2, at, 200, "[]"), ("e", 3, at, 500, "[1]")], rest.PAGE_SCHEMA)
+    rows = rest.element_rows(rest.page_elements(pages))
+    assert sorted((r.page, r.element_no, r.element_json) for r in rows.collect()) == [(1, 1, "1"), (1, 2, "2")]
+    steps = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "EvalPython" in line]
+    assert len(steps) == 1 and "BatchEvalPython" in steps[0]
