@@ -125,6 +125,21 @@ def test_loads_after_a_compaction_count_whatever_their_batches(spark, tmp_path):
         warehouse.compact_partials(spark, partials, compacted)
 
 
+def test_compaction_deals_no_rows_by_load(spark, tmp_path):
+    partials, compacted = str(tmp_path / "partials"), str(tmp_path / "compacted")
+    rows = spark.range(1000).selectExpr("id AS lesson_id", "DATE '2024-01-01' AS view_date", "1L AS total_views")
+    marts.write_loads(rows, partials, "backfill")
+    warehouse.compact_partials(spark, partials, compacted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        read = warehouse.read_compacted(spark, partials, compacted)
+        assert "hashpartitioning(load_id" not in read._jdf.queryExecution().executedPlan().toString()
+        assert read.count() == 1000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_loads_survive_an_empty_start(spark, tmp_path):
     views = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "lesson_views.parquet"))
     fact = str(tmp_path / "fact")
