@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.dedup import MART_VIEW_COLUMNS, first_delivery
@@ -66,21 +66,29 @@ LEVELS = {"total": [], "month": ["month"], "category": ["month", "category"], "c
 def engagement_rollup(views: DataFrame, courses: DataFrame) -> DataFrame:
     """Views, viewers and watch time by month, category and course, with subtotals on every level.
 
-    Views are first summed up for each learner and course, so that every level counts its
-    learners by plain sums over few rows, also where one course has most of the views.
+    Views are first summed up for each learner, month and course.  A learner counts on each level in
+    the first of these rows that falls into a group, so that viewers add up like views and only the
+    sums of each month and course, few rows, are rolled up.
     """
     first = first_delivery(views, same=MART_VIEW_COLUMNS).withColumn("month", F.trunc("viewed_at", "month"))
     seen = first.groupBy("month", "course_id", "user_id").agg(F.count("*").alias("views"), F.sum("watch_seconds").alias("watch_seconds"))
     seen = seen.join(courses.select("course_id", "category"), "course_id", "left")
+    before = F.lag(F.struct("month", "category")).over(Window.partitionBy("user_id").orderBy("month", "category"))
+    seen = seen.withColumn("before", before)
+    same_month = F.col("before").isNotNull() & F.col("before.month").eqNullSafe(F.col("month"))
+    counts = {"total": F.col("before").isNull(), "month": ~same_month,
+              "category": ~(same_month & F.col("before.category").eqNullSafe(F.col("category"))), "course": F.lit(True)}
     keys = LEVELS["course"]
-    sets = [[*by, "user_id"] for by in LEVELS.values()]
-    each = seen.groupingSets(sets, *keys, "user_id").agg(
-        F.grouping_id().alias("set"), F.sum("views").alias("views"), F.sum("watch_seconds").alias("watch_seconds"))
-    # The grouping id has a bit for each column that a level leaves out; the learner is its last.
-    level = F.coalesce(*[F.when(F.col("set") == sum(2 ** (3 - n) for n, k in enumerate(keys) if k not in by), name) for name, by in LEVELS.items()])
-    return each.groupBy(level.alias("level"), *keys).agg(
-        F.sum("views").cast("bigint").alias("views"), F.count("*").alias("viewers"),
-        F.coalesce(F.sum("watch_seconds"), F.lit(0)).cast("bigint").alias("watch_seconds"))
+    sums = seen.groupBy(*keys).agg(F.sum("views").alias("views"), F.sum("watch_seconds").alias("watch_seconds"),
+                                   *[F.count_if(new).alias(f"{name}_viewers") for name, new in counts.items()])
+    each = sums.groupingSets(list(LEVELS.values()), *keys).agg(
+        F.grouping_id().alias("set"), *[F.sum(c).alias(c) for c in sums.columns if c not in keys])
+    # The grouping id has a bit for each column that a level leaves out.
+    at = {name: F.col("set") == sum(2 ** (2 - n) for n, k in enumerate(keys) if k not in by) for name, by in LEVELS.items()}
+    return each.select(
+        F.coalesce(*[F.when(here, name) for name, here in at.items()]).alias("level"), *keys, F.col("views").cast("bigint").alias("views"),
+        F.coalesce(*[F.when(here, F.col(f"{name}_viewers")) for name, here in at.items()]).alias("viewers"),
+        F.coalesce(F.col("watch_seconds"), F.lit(0)).cast("bigint").alias("watch_seconds"))
 
 
 def engagement_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,14 @@ def test_rollup_equals_sql(spark, tables_dir):
     assert_same(engagement.engagement_rollup_job(spark, tables_dir), tables_dir, engagement.ENGAGEMENT_ROLLUP_SQL)
 
 
+def test_rollup_repeats_no_row_of_a_learner(spark):
+    tables_dir = os.path.join(data_dir(), "sf0.001")
+    rows = engagement.engagement_rollup(table(spark, tables_dir, "lesson_views"), table(spark, tables_dir, "courses"))
+    steps = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert steps and not any("user_id" in line for line in steps)
+    assert engagement.engagement_rollup(table(spark, tables_dir, "lesson_views").limit(0), table(spark, tables_dir, "courses")).collect() == []
+
+
 def check(rows, views):
     values = {}
     for r in first_delivery(views, same=MART_VIEW_COLUMNS).select("lesson_id", "watch_seconds").collect():
