@@ -87,6 +87,17 @@ def test_jsonl_file_stream_processes_each_file_once(spark, tmp_path):
                    ("b.jsonl", 1, "invalid_numeric_value")]
 
 
+def test_many_small_files_make_one_micro_batch(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for n in range(20):  # made up for the test
+        (landing / f"{n}.jsonl").write_text(f'{{"user_id": {n}, "name": "A", "age": 2}}\n')
+    file_streams.start_jsonl_stream(spark, str(landing), root, str(tmp_path / "ckpt")).awaitTermination()
+    got = spark.read.parquet(f"{root}/users_jsonl")
+    assert sorted(r.user_id for r in got.collect()) == list(range(20))
+    assert got.select(file_streams.EPOCH).distinct().count() == 1
+
+
 def test_viewer_sketches_from_the_stream_are_close(spark, tmp_path):
     views = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "lesson_views.parquet"))
     root = str(tmp_path / "wh")
