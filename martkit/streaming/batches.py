@@ -4,6 +4,9 @@ Each learner has at most one open batch, kept in the query's checkpointed state.
 overdue batch is delivered at once.  A timer on event time delivers the batch of a learner who
 has gone quiet, once the stream has passed its deadline.  Such a batch stays open: if one more
 event comes, it joins the batch, and the new delivery replaces the earlier one.
+
+Learners are dealt by a hash of their id to a fixed number of groups.  A group shares one state
+row and one timer, so that a micro-batch calls Python once for each group, not for each learner.
 """
 
 from __future__ import annotations
@@ -17,10 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EVENT_SCHEMA = "user_id bigint, event_id bigint, received_at timestamp_ntz"
-OPEN_BATCH = "batch_no bigint, event_ids array<bigint>, first_us bigint, last_us bigint"
-DELIVERY = f"user_id bigint, {OPEN_BATCH}, closed_by string"
+DELIVERY = "user_id bigint, batch_no bigint, event_ids array<bigint>, first_us bigint, last_us bigint, closed_by string"
 EPOCH = "_epoch"
 
+#: State of a group of learners: one item for each learner in every array.
+OPEN_BATCHES = ("user_ids array<bigint>, batch_nos array<bigint>, event_ids array<array<bigint>>, first_us array<bigint>, "
+                "last_us array<bigint>, waiting array<boolean>")
+
+#: Number of groups.  A checkpoint holds its state by group, so it must stay the same.
+GROUPS = 1024
+
 #: A time after all events, which pandas can still hold.
 AFTER_ALL = dt.datetime(2200, 1, 1)
 
@@ -48,25 +57,40 @@ def add_events(batch: Batch, times: np.ndarray, ids: np.ndarray, interval_us: in
 
 
 def _deliver(interval_us: int, size: int) -> Callable:
+    columns = [field.split()[0] for field in DELIVERY.split(", ")]
+
     def run(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        columns = [field.split()[0] for field in DELIVERY.split(", ")]
-        batch = (1, [], 0, 0)
-        if state.exists:
-            number, held, first, last = state.get
-            batch = (number, list(held), first, last)
-        if state.hasTimedOut:
-            state.update(batch)
-            yield pd.DataFrame([(*key, *batch, "end")], columns=columns)
-            return
-        events = pd.concat(list(frames)).sort_values(["received_us", "event_id"])
         if pd.isna(key[0]):
             return
-        closed, batch = add_events(batch, events["received_us"].to_numpy(), events["event_id"].to_numpy(), interval_us, size)
-        state.update(batch)
-        if batch[1]:
-            state.setTimeoutTimestamp(max((batch[2] + interval_us) // 1000, state.getCurrentWatermarkMs() + 1))
-        if closed:
-            yield pd.DataFrame([(*key, *b) for b in closed], columns=columns)
+        # Of each learner the open batch, and whether a timer has still to deliver it.
+        learners = {user: (tuple(batch), waiting) for user, *batch, waiting in zip(*state.get, strict=True)} if state.exists else {}
+        out = []
+        if not state.hasTimedOut:
+            events = pd.concat(list(frames))
+            users, times, ids = (events[name].to_numpy() for name in ("user_id", "received_us", "event_id"))
+            order = np.lexsort((ids, times, users))
+            users, times, ids = users[order], times[order], ids[order]
+            starts = np.flatnonzero(np.diff(users, prepend=users[0] - 1))
+            for start, end in zip(starts, [*starts[1:], len(users)], strict=True):
+                user = int(users[start])
+                batch = learners[user][0] if user in learners else (1, [], 0, 0)
+                closed, batch = add_events(batch, times[start:end], ids[start:end], interval_us, size)
+                out.extend((user, *b) for b in closed)
+                learners[user] = (batch, bool(batch[1]))
+        now, timers = state.getCurrentWatermarkMs(), []
+        for user, (batch, waiting) in learners.items():
+            if waiting:
+                deadline = (batch[2] + interval_us) // 1000
+                if deadline < now:
+                    out.append((user, *batch, "end"))
+                    learners[user] = (batch, False)
+                else:
+                    timers.append(deadline)
+        state.update(tuple(map(list, zip(*((user, *batch, waiting) for user, (batch, waiting) in learners.items()), strict=True))))
+        if timers:
+            state.setTimeoutTimestamp(max(min(timers), now + 1))
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
     return run
 
@@ -81,10 +105,11 @@ def deliveries(events: DataFrame, interval_seconds: int, size: int, delay: str =
     if size <= 0 or interval_seconds <= 0:
         raise ValueError("size and interval must be positive")
     arrived = F.col("received_at").cast("timestamp")
-    timed = (events.select("user_id", "event_id", arrived.alias("arrived"), F.unix_micros(arrived).alias("received_us"))
+    group = F.when(F.col("user_id").isNotNull(), F.pmod(F.xxhash64("user_id"), F.lit(GROUPS)))
+    timed = (events.select(group.alias("learners"), "user_id", "event_id", arrived.alias("arrived"), F.unix_micros(arrived).alias("received_us"))
              .withWatermark("arrived", delay))
-    return timed.groupBy("user_id").applyInPandasWithState(
-        _deliver(interval_seconds * 1_000_000, size), DELIVERY, OPEN_BATCH, "append", "EventTimeTimeout")
+    return timed.groupBy("learners").applyInPandasWithState(
+        _deliver(interval_seconds * 1_000_000, size), DELIVERY, OPEN_BATCHES, "append", "EventTimeTimeout")
 
 
 def start_batch_stream(events: DataFrame, target: str, checkpoint: str, interval_seconds: int, size: int,

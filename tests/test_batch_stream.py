@@ -40,3 +40,21 @@ def test_batches_survive_stops_and_quiet_learners(spark, tmp_path):
             assert found[9, 1] == ([500], "end")
     batches.end_stream(spark, landing)
     assert run() == expected(events, 60, 3)
+
+
+def test_state_is_kept_by_group_of_learners(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "GROUPS", 4)
+    rng = random.Random(6)
+    events = [(rng.randint(1, 60), i, rng.randint(0, 900)) for i in range(600)]
+    landing, target, checkpoint = (str(tmp_path / name) for name in ("landing", "batches", "checkpoint"))
+    for low, high in ((0, 400), (400, 901)):
+        rows = [(u, e, BASE + dt.timedelta(seconds=s)) for u, e, s in events if low <= s < high]
+        spark.createDataFrame(rows, batches.EVENT_SCHEMA).write.parquet(f"{landing}/{low}")
+        if low:
+            batches.end_stream(spark, landing)
+        source = spark.readStream.schema(batches.EVENT_SCHEMA).option("recursiveFileLookup", True).parquet(landing)
+        query = batches.start_batch_stream(source, target, checkpoint, 60, 3)
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+    got = {(r.user_id, r.batch_no): (r.event_ids, r.closed_by) for r in batches.read_batches(spark, target).collect()}
+    assert got == expected(events, 60, 3)
