@@ -5,9 +5,11 @@ The lesson-view fact arrives as files in load order.  Each micro-batch:
 1. keeps the first delivery of each ``view_id`` in the batch and drops views already stored
    in the core fact by an earlier micro-batch (anti-join on ``(view_date, view_id)``; only
    fact partitions of the batch's dates are read, a re-delivery having its view's date);
-2. appends those views to the core fact, partitioned by ``view_date`` and the micro-batch id;
-3. writes each mart's partial or state rows for those views into the mart's partition of
-   the micro-batch (``load_id``).
+2. writes each mart's partial or state rows for those views into the mart's partition of
+   the micro-batch (``load_id``);
+3. appends those views to the core fact, partitioned by ``view_date`` and the micro-batch id.
+   This comes last, because a write to the fact drops what is kept in memory of reads from it,
+   and the new views would be worked out again for each mart.
 
 Every write replaces only the micro-batch's own partitions, so a micro-batch replayed after a
 failure rewrites the same rows, and the checkpoint makes a restarted query resume after the
@@ -79,11 +81,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, epoch: int, root: str,
     fact_path = f"{root}/core/fact_views"
     views = new_views(spark, fact_path, batch, epoch).persist()
     try:
+        for name, writer in writers.items():
+            marts.write_loads(writer(spark, views), f"{root}/mart/{name}", f"e{epoch:09d}")
         fact_rows = views.select(*FACT_COLUMNS).withColumn(EPOCH, F.lit(epoch))
         (tables.clustered_for(fact_rows, ["view_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("view_date", EPOCH).parquet(fact_path))
-        for name, writer in writers.items():
-            marts.write_loads(writer(spark, views), f"{root}/mart/{name}", f"e{epoch:09d}")
     finally:
         views.unpersist()
 

@@ -58,6 +58,24 @@ def test_replayed_micro_batch_is_idempotent(spark, tmp_path):
     assert total == views.select("view_id").distinct().count()
 
 
+def test_micro_batch_is_worked_out_once_for_all_its_tables(spark, tmp_path):
+    """Rows of the batch are read for its dates and for its new views, not again for each table."""
+    views = spark.read.parquet(os.path.join(data_dir(), "sf0.001", "lesson_views.parquet"))
+    root, cut = str(tmp_path / "wh"), dt.datetime(2024, 4, 1)
+    writers = {"daily": view_streams.daily_views_writer, "stats": view_streams.lesson_stats_writer}
+    view_streams.process_batch(spark, views.where(F.col("load_dttm") < cut), 0, root, writers)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    late = views.where(F.col("load_dttm") >= cut)
+    view_streams.process_batch(spark, late.mapInPandas(counted, late.schema), 1, root, writers)
+    assert 0 < read.value <= 2 * late.count()
+
+
 def test_order_routes_stream(spark, tmp_path):
     feed = spark.read.parquet(os.path.join(data_dir(), "odd", "shop_orders.parquet"))
     root, landing, ckpt = str(tmp_path / "out"), str(tmp_path / "landing"), str(tmp_path / "ckpt")
