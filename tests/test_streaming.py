@@ -76,6 +76,19 @@ def test_micro_batch_is_worked_out_once_for_all_its_tables(spark, tmp_path):
     assert 0 < read.value <= 2 * late.count()
 
 
+def test_popularity_from_the_stream_equals_batch(spark, tmp_path):
+    """Also with views delivered again in a later micro-batch, and with one micro-batch replayed."""
+    tables = os.path.join(data_dir(), "sf0.001")
+    views, lessons, courses = (spark.read.parquet(f"{tables}/{t}.parquet") for t in ("lesson_views", "lessons", "courses"))
+    root, cut = str(tmp_path / "wh"), dt.datetime(2024, 4, 1)
+    early, late = views.where(F.col("load_dttm") < cut), views.where(F.col("load_dttm") >= cut)
+    again = early.limit(50).withColumn("load_dttm", F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz"))
+    for epoch, batch in ((0, early), (1, late.unionByName(again)), (1, late.unionByName(again))):
+        view_streams.process_batch(spark, batch, epoch, root, {"popularity": view_streams.popularity_writer(tables)})
+    expected = marts.read_popularity(marts.popularity_states(first_delivery(views), lessons, courses))
+    assert rows(marts.read_popularity(view_streams.read_mart(spark, root, "popularity"))) == rows(expected)
+
+
 def test_order_routes_stream(spark, tmp_path):
     feed = spark.read.parquet(os.path.join(data_dir(), "odd", "shop_orders.parquet"))
     root, landing, ckpt = str(tmp_path / "out"), str(tmp_path / "landing"), str(tmp_path / "ckpt")
